@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.operators import enrich, evaluate, explore, peers, profiles, reports, scoring
-from peerscore.plans import review
+from peerscore.operators import enrich, evaluate, explore, inject, peers, profiles, reports, scoring
+from peerscore.plans import backtest, outputs
 from peerscore.plans.run import QUEUE_HEAD, ReviewRun
-from peerscore.sources import schemas
+from peerscore.sources import csv_io, schemas
 from peerscore.sources.tables import RawTables
+from peerscore.streaming import ingest
 
 # --- Lookback and row flags -------------------------------------------------
 
@@ -300,3 +301,111 @@ def review_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report as lines; stored as a table."""
     run = ReviewRun(spark, data_dir)
     return run.store.write(run.digest(), "review_digest")
+
+
+# --- Stored tables, CSV and the full run ---------------------------------------
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four raw inputs (payments partitioned by date) and report their sizes."""
+    run = ReviewRun(spark, data_dir)
+    return outputs.load_raw_tables(run.tables, run.store)
+
+
+def users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users written as headed CSV text and read back with the declared schema."""
+    run = ReviewRun(spark, data_dir)
+    return csv_io.round_trip(run.tables.users, run.store.path("csv/users"), schemas.USERS)
+
+
+def payments_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments written as headed CSV text and read back with the declared schema."""
+    run = ReviewRun(spark, data_dir)
+    return csv_io.round_trip(run.tables.payments, run.store.path("csv/payments"), schemas.PAYMENTS)
+
+
+def csv_export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both queues and their first 20 rows exported as CSV in queue order, read back."""
+    return outputs.export_queues_csv(ReviewRun(spark, data_dir))
+
+
+def risk_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report run: every output written as a table, with its row count."""
+    return outputs.risk_report_run(ReviewRun(spark, data_dir))
+
+
+# --- Streaming ----------------------------------------------------------------
+
+
+def payment_files(data_dir: str) -> str:
+    """Payments files of a delivery folder as the stream sees them: every file named payments*.parquet.
+
+    A later file dropped into the folder under that pattern is picked up by
+    the next start of the stream, and only that file is read.
+    """
+    return f"{data_dir.rstrip('/')}/payments*.parquet"
+
+
+def payment_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments files ingested by a restartable stream into a date-partitioned table."""
+    run = ReviewRun(spark, data_dir)
+    source = payment_files(data_dir)
+    table = run.store.path("streams/payments")
+    checkpoint = run.store.path("streams/_checkpoints/payments")
+    # A second start is a restart: it finds every file already committed and adds nothing.
+    for _ in range(2):
+        ingest.ingest_payments(spark, source, table, checkpoint)
+    return ingest.read_ingested(spark, table)
+
+
+def daily_turnover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-date approved turnover kept up to date by a restartable stream."""
+    run = ReviewRun(spark, data_dir)
+    source = payment_files(data_dir)
+    table = run.store.path("streams/daily_turnover")
+    checkpoint = run.store.path("streams/_checkpoints/daily_turnover")
+    for _ in range(2):
+        ingest.update_daily_turnover(spark, source, table, checkpoint)
+    return ingest.read_daily_turnover(spark, table)
+
+
+# --- Planting anomalies for back-tests ------------------------------------------
+
+
+def sample_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants and users chosen (seed 42) to receive planted anomalies, as label rows."""
+    t = RawTables.load(spark, data_dir)
+    return inject.sample_cases(t.users, t.merchants)
+
+
+def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment numbered and given a size-weighted merchant and a uniform user."""
+    t = RawTables.load(spark, data_dir)
+    return inject.weighted_assignment(t.payments, t.users, t.merchants)
+
+
+def inject_merchant_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments plus a planted spike for each sampled merchant."""
+    run = ReviewRun(spark, data_dir)
+    t = run.tables
+    cases = inject.sample_cases(t.users, t.merchants)
+    return inject.inject_merchant_spike(t.payments, cases, t.users, t.merchants, run.anchor)
+
+
+def inject_user_burst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments plus a planted four-day burst for each sampled user."""
+    run = ReviewRun(spark, data_dir)
+    t = run.tables
+    cases = inject.sample_cases(t.users, t.merchants)
+    return inject.inject_user_burst(t.payments, cases, t.merchants, run.anchor)
+
+
+def chronological_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments renumbered T0000001, T0000002, ... in time order, keeping the old id."""
+    return inject.chronological_ids(RawTables.load(spark, data_dir).payments)
+
+
+def injection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant anomalies in the payments, score them, and report recall at 5, 10 and 20."""
+    run = ReviewRun(spark, data_dir)
+    return backtest.injection_backtest(spark, run.tables, run.store)

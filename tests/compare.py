@@ -22,11 +22,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -36,7 +34,30 @@ def _norm(v):
 
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(r: tuple) -> tuple:
+    # Floats are coarsened for ordering only, so last-digit noise cannot reorder rows.
+    return tuple(
+        (x is None, str(type(x)), float(f"{x:.6g}") if isinstance(x, float) else (x if x is not None else 0))
+        for x in r
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal multisets of rows, floats equal to nine significant digits."""
+    if len(a) != len(b):
+        return False
+    return all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -50,7 +71,7 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    pairs = [(x, y) for x, y in zip(a, b) if not same([x], [y])][:limit]
+    only_a = [x for x, _ in pairs]
+    only_b = [y for _, y in pairs]
     return f"rows {len(a)} vs {len(b)}\nonly spark: {only_a}\nonly duckdb: {only_b}"

@@ -21,4 +21,4 @@ def test_job_matches_sql(spark, data_root, con, name):
     s_cols, s_rows = compare.spark_rows(df)
     d_cols, d_rows = compare.duck_rows(con, reference_sql.BY_JOB[name])
     assert s_cols == d_cols
-    assert s_rows == d_rows, compare.diff(s_rows, d_rows)
+    assert compare.same(s_rows, d_rows), compare.diff(s_rows, d_rows)
