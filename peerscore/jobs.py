@@ -139,7 +139,7 @@ def user_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of every peer group, and whether each category-city group is large enough."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     return peers.peer_group_sizes(run.merchant_profile, run.user_profile)
 
 
@@ -149,19 +149,19 @@ def peer_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant metrics against leave-one-out peers with fallback; stored as a table."""
     run = ReviewRun(spark, data_dir)
-    return run.store.write(run.merchant_metrics, "merchant_risk_metrics")
+    return run.store.write(run.merchant_metrics_plan(), "merchant_risk_metrics")
 
 
 def user_behavior_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """User metrics against self-inclusive segment-city peers; stored as a table."""
     run = ReviewRun(spark, data_dir)
-    return run.store.write(run.user_metrics, "user_behavior_metrics")
+    return run.store.write(run.user_metrics_plan(), "user_behavior_metrics")
 
 
 def merchant_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant review queue; stores the full queue and its first 20 rows."""
     run = ReviewRun(spark, data_dir)
-    full = run.store.write(run.merchant_scores, "merchant_risk_scores")
+    full = run.store.write(run.merchant_scores_plan(), "merchant_risk_scores")
     run.store.write(full.where(F.col("queue_rank") <= QUEUE_HEAD), "top_merchants")
     return full
 
@@ -169,7 +169,7 @@ def merchant_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user review queue; stores the full queue and its first 20 rows."""
     run = ReviewRun(spark, data_dir)
-    full = run.store.write(run.user_scores, "user_risk_scores")
+    full = run.store.write(run.user_scores_plan(), "user_risk_scores")
     run.store.write(full.where(F.col("queue_rank") <= QUEUE_HEAD), "top_users")
     return full
 
@@ -201,7 +201,7 @@ def top_merchant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score explained: one row per entity and rule."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     m = scoring.score(run.merchant_metrics, scoring.MERCHANT_RULES)
     u = scoring.score(run.user_metrics, scoring.USER_RULES)
     return scoring.rule_breakdown(m, scoring.MERCHANT_RULES, "merchant").unionByName(
@@ -211,13 +211,13 @@ def rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both queues stacked with each entity's position in its own queue."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     return reports.queue_position(run.merchant_scores, run.user_scores)
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per risk level and merchants per peer-group level."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     m = scoring.score(run.merchant_metrics, scoring.MERCHANT_RULES)
     u = scoring.score(run.user_metrics, scoring.USER_RULES)
     return reports.risk_level_counts(m, u)
@@ -233,13 +233,13 @@ def label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injected_case_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue rank, score, level and reasons of each planted entity; stored as a table."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     return run.store.write(run.case_ranks(), "injected_case_ranks")
 
 
 def injected_case_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of planted entities in the first 5, 10 and 20 places; stored as a table."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     return run.store.write(run.recall(), "injected_case_recall")
 
 
@@ -291,7 +291,7 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant and user scores in 30 equal-width bins each; stored as a table."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     m = scoring.score(run.merchant_metrics, scoring.MERCHANT_RULES)
     u = scoring.score(run.user_metrics, scoring.USER_RULES)
     return run.store.write(explore.score_histogram(m, u), "score_histogram")
@@ -299,7 +299,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report as lines; stored as a table."""
-    run = ReviewRun(spark, data_dir)
+    run = ReviewRun(spark, data_dir, share_activity=True)
     return run.store.write(run.digest(), "review_digest")
 
 
@@ -326,12 +326,12 @@ def payments_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both queues and their first 20 rows exported as CSV in queue order, read back."""
-    return outputs.export_queues_csv(ReviewRun(spark, data_dir))
+    return outputs.export_queues_csv(ReviewRun(spark, data_dir, share_activity=True))
 
 
 def risk_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report run: every output written as a table, with its row count."""
-    return outputs.risk_report_run(ReviewRun(spark, data_dir))
+    return outputs.risk_report_run(ReviewRun(spark, data_dir, share_activity=True))
 
 
 # --- Streaming ----------------------------------------------------------------

@@ -18,6 +18,7 @@ counts behind exact quantiles are all built on it.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,25 +28,30 @@ from pyspark.sql import functions as F
 MAX_TASK_ROWS = 1_000_000
 
 
+def checkpoint_folder(spark) -> str:
+    """The session's checkpoint folder: ``spark.checkpoint.dir`` or the SparkContext's.
+
+    Must be shared storage on a cluster. When neither is set, a folder beside
+    the session's stored tables (the warehouse) is used.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return folder.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet into the checkpoint folder and continue from the written copy.
 
-    Used where a result is read by several later jobs, or must not be recomputed
-    differently after a lost executor. The folder comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), which must
-    be shared storage on a cluster; when neither is set, a folder in the
-    session's warehouse is used.
+    Used where a result is read by several later jobs, or must not be
+    recomputed differently after a lost executor: the written table cuts the
+    lineage, survives executor loss, and is computed exactly once (an RDD
+    checkpoint would compute its input a second time to write it).
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            # Unset: use a folder beside the session's stored tables, which is
-            # shared storage wherever the warehouse is.
-            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_folder(spark)}/peerscore-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def largest_group(df: DataFrame, group_cols: list[str]) -> int:

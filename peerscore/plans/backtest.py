@@ -37,5 +37,5 @@ def injection_backtest(
 ) -> DataFrame:
     """Recall at 5, 10 and 20 of the planted cases in the queues of the planted table."""
     planted = planted_tables(tables, seed)
-    run = ReviewRun(spark, "", store=store, tables=planted)
+    run = ReviewRun(spark, "", store=store, tables=planted, share_activity=True)
     return run.recall().withColumn("seed", F.lit(int(seed)).cast("long"))

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscore.operators import explore, reports, scoring
+from peerscore.operators import explore, reports
 from peerscore.plans.run import QUEUE_HEAD, ReviewRun
 from peerscore.sources import csv_io, schemas
-from peerscore.sources.tables import RawTables, TableStore
+from peerscore.sources.tables import RawTables, TableStore, check_schema
 
 RAW_PREFIX = "raw"
 
@@ -49,8 +49,6 @@ def load_raw_tables(tables: RawTables, store: TableStore) -> DataFrame:
 
 def stored_tables(spark, store: TableStore) -> RawTables:
     """The raw tables as stored by ``load_raw_tables``, with their declared columns."""
-    from peerscore.sources.tables import check_schema
-
     frames = {
         name: check_schema(store.read(spark, f"{RAW_PREFIX}/{name}"), schema, name)
         for name, schema in schemas.RAW_TABLES.items()
@@ -114,9 +112,11 @@ def risk_report_run(run: ReviewRun) -> DataFrame:
 
     put("merchant_risk_metrics", run.merchant_metrics)
     put("user_behavior_metrics", run.user_metrics)
-    merchants = put("merchant_risk_scores", run.merchant_scores)
+    merchants = put("merchant_risk_scores", run.merchant_scores_plan())
+    run.reuse(merchant_scores=merchants)
     put("top_merchants", merchants.where(F.col("queue_rank") <= QUEUE_HEAD))
-    users = put("user_risk_scores", run.user_scores)
+    users = put("user_risk_scores", run.user_scores_plan())
+    run.reuse(user_scores=users)
     put("top_users", users.where(F.col("queue_rank") <= QUEUE_HEAD))
     put("injected_case_ranks", run.case_ranks())
     put("injected_case_recall", run.recall())

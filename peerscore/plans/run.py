@@ -30,12 +30,19 @@ class ReviewRun:
         store: TableStore | None = None,
         max_task_rows: int | None = positions.MAX_TASK_ROWS,
         tables: RawTables | None = None,
+        share_activity: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = tables or RawTables.load(spark, data_dir)
         self.store = store or default_store(spark, data_dir)
         self.max_task_rows = max_task_rows
+        self.share_activity = share_activity
+
+    def reuse(self, **frames: DataFrame) -> None:
+        """Adopt already stored results (e.g. ``merchant_scores=``) instead of computing them again."""
+        for name, df in frames.items():
+            self.__dict__[name] = df
 
     # Shared inputs -------------------------------------------------------
 
@@ -45,7 +52,14 @@ class ReviewRun:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return review.activity(self.tables, self.anchor)
+        """Lookback activity per (user, merchant, date), joined to both sides.
+
+        With ``share_activity`` it is written once to the checkpoint folder, for
+        runs that build both profiles from it; otherwise each profile reads the
+        payments directly, which saves a write when only one is needed.
+        """
+        df = review.activity(self.tables, self.anchor)
+        return positions.materialize(df) if self.share_activity else df
 
     @cached_property
     def merchant_profile(self) -> DataFrame:
@@ -61,25 +75,39 @@ class ReviewRun:
     def merchant_metrics_unrounded(self) -> DataFrame:
         return review.merchant_metrics_unrounded(self.merchant_profile, self.max_task_rows)
 
+    def merchant_metrics_plan(self) -> DataFrame:
+        """Rounded merchant metrics, not yet computed (for a single write to the store)."""
+        return review.round_merchant_metrics(self.merchant_metrics_unrounded)
+
     @cached_property
     def merchant_metrics(self) -> DataFrame:
-        return positions.materialize(review.round_merchant_metrics(self.merchant_metrics_unrounded))
+        """Rounded merchant metrics, computed once for the steps that follow."""
+        return positions.materialize(self.merchant_metrics_plan())
 
     @cached_property
     def user_metrics_unrounded(self) -> DataFrame:
         return review.user_metrics_unrounded(self.user_profile, self.max_task_rows)
 
+    def user_metrics_plan(self) -> DataFrame:
+        return review.round_user_metrics(self.user_metrics_unrounded)
+
     @cached_property
     def user_metrics(self) -> DataFrame:
-        return positions.materialize(review.round_user_metrics(self.user_metrics_unrounded))
+        return positions.materialize(self.user_metrics_plan())
+
+    def merchant_scores_plan(self) -> DataFrame:
+        return review.merchant_risk_scores(self.merchant_metrics, self.max_task_rows)
+
+    def user_scores_plan(self) -> DataFrame:
+        return review.user_risk_scores(self.user_metrics, self.max_task_rows)
 
     @cached_property
     def merchant_scores(self) -> DataFrame:
-        return positions.materialize(review.merchant_risk_scores(self.merchant_metrics, self.max_task_rows))
+        return positions.materialize(self.merchant_scores_plan())
 
     @cached_property
     def user_scores(self) -> DataFrame:
-        return positions.materialize(review.user_risk_scores(self.user_metrics, self.max_task_rows))
+        return positions.materialize(self.user_scores_plan())
 
     def merchant_head(self, k: int = QUEUE_HEAD) -> DataFrame:
         """First k merchants of the queue; a top-k unless the whole queue is ranked already."""
