@@ -2,9 +2,10 @@
 
 Spark's CSV defaults trim spaces on write and use a backslash escape; both
 would change text. The options below keep leading and trailing spaces, quote
-with doubled quotes (RFC 4180), write a null as an empty field and an empty
-string as "" so the two stay apart, write zone-less timestamps with
-microseconds, and read multi-line quoted fields back.
+with doubled quotes (RFC 4180), write zone-less timestamps with microseconds
+and read multi-line quoted fields back. Spark reads an empty field and a
+quoted empty string alike when the null marker is empty, so nulls are written
+as the marker backslash-N (as many SQL tools do) and empty strings as "".
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+NULL_MARKER = "\\N"
 DATE_FORMAT = "yyyy-MM-dd"
 
 _COMMON = {
@@ -21,7 +23,7 @@ _COMMON = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
