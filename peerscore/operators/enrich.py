@@ -10,11 +10,13 @@ date-partitioned payments table).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.functions import columns as C
+from peerscore.operators import joins
 
 LOOKBACK_DAYS = 90
 
@@ -80,11 +82,45 @@ def _merchant_side(merchants: DataFrame) -> DataFrame:
     )
 
 
+def hot_ids(rows: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    """Salt counts of users and of merchants that hold more than a partition's share of rows.
+
+    Counted in one narrow pass over the two id columns, combined map-side;
+    each mapping has at most 2 x shuffle-partitions entries (see ``joins``).
+    """
+    spark = rows.sparkSession
+    pairs = rows.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
+                F.struct(F.lit("merchant").alias("kind"), F.col("merchant_id").alias("id")),
+            )
+        ).alias("p")
+    ).select("p.kind", "p.id")
+    counts = pairs.groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n"))
+    # Rows per kind (null ids included): one row each, joined as a broadcast.
+    totals = counts.groupBy("kind").agg(F.sum("n").alias("total"))
+    hot = (
+        counts.join(F.broadcast(totals), "kind")
+        .where(F.col("id").isNotNull() & (F.col("n") > F.col("total") * F.lit(joins.hot_share(spark))))
+        .collect()
+    )
+    parts = joins.partitions(spark)
+
+    def salts(kind: str) -> dict[str, int]:
+        return {r["id"]: max(2, math.ceil(r["n"] * parts / r["total"])) for r in hot if r["kind"] == kind}
+
+    return salts("user"), salts("merchant")
+
+
 def out_of_home_flag(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every payment with a known user and merchant, flagged when paid outside the home city."""
-    joined = payments.select("tx_id", "user_id", "merchant_id").join(
-        users.select("user_id", F.col("city").alias("user_city")), "user_id"
-    ).join(merchants.select("merchant_id", F.col("city").alias("merchant_city")), "merchant_id")
+    rows = payments.select("tx_id", "user_id", "merchant_id")
+    hot_users, hot_merchants = hot_ids(rows)
+    joined = joins.join_unique(rows, users.select("user_id", F.col("city").alias("user_city")), ["user_id"], hot_users)
+    joined = joins.join_unique(
+        joined, merchants.select("merchant_id", F.col("city").alias("merchant_city")), ["merchant_id"], hot_merchants
+    )
     return joined.select(
         "tx_id",
         "user_city",
@@ -106,7 +142,9 @@ def enriched_transactions(
     are dropped, after the anchor has been taken from all of them.
     """
     recent = lookback_filter(payments, anchor, days)
-    joined = recent.join(_user_side(users), "user_id").join(_merchant_side(merchants), "merchant_id")
+    hot_users, hot_merchants = hot_ids(recent)
+    joined = joins.join_unique(recent, _user_side(users), ["user_id"], hot_users)
+    joined = joins.join_unique(joined, _merchant_side(merchants), ["merchant_id"], hot_merchants)
     return joined.select(
         "tx_id",
         "user_id",
@@ -152,7 +190,9 @@ def daily_pair_activity(
         F.sum(C.is_night()).cast("long").alias("night_count"),
         F.sum(F.when(C.is_status(C.DECLINED), 1).otherwise(0)).cast("long").alias("declined_count"),
     )
-    joined = daily.join(_user_side(users), "user_id").join(_merchant_side(merchants), "merchant_id")
+    hot_users, hot_merchants = hot_ids(recent)
+    joined = joins.join_unique(daily, _user_side(users), ["user_id"], hot_users)
+    joined = joins.join_unique(joined, _merchant_side(merchants), ["merchant_id"], hot_merchants)
     return joined.withColumn(
         "out_of_home_count",
         F.when(C.is_out_of_home("user_city", "merchant_city") == 1, F.col("tx_count"))

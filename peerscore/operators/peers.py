@@ -3,8 +3,10 @@
 Peer means are computed with ``groupBy`` on the group keys and joined back on
 null-safe keys (a null category or city is a group of its own), not with a
 window over the whole group: a window would send a category holding a third
-of all merchants to a single task, while the aggregate is combined map-side
-and the group table is small enough for Spark's adaptive planner to broadcast.
+of all merchants to a single task, while the aggregate is combined map-side.
+The group table is usually small enough for Spark's adaptive planner to
+broadcast; when it is not, groups larger than a partition's share are salted
+(see ``joins``) so that no single task receives a whole large group.
 
 Merchants are compared with the *other* members of their group (leave one
 out, written as (group sum - own) / (members - 1)); users with a group that
@@ -13,13 +15,11 @@ includes themselves.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.functions import columns as C
-from peerscore.operators import positions
+from peerscore.operators import joins, positions
 
 NARROW_LEVEL = "category_city_excluding_self"
 BROAD_LEVEL = "category_excluding_self"
@@ -30,14 +30,10 @@ MERCHANT_BROAD = ["category"]
 USER_GROUP = ["segment", "city"]
 
 
-def _join_groups(profile: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    cond = reduce(
-        lambda a, b: a & b, [F.col(f"p.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys]
-    )
-    extra = [c for c in groups.columns if c not in keys]
-    return profile.alias("p").join(groups.alias("g"), cond, "inner").select(
-        "p.*", *[F.col(f"g.{c}") for c in extra]
-    )
+def _join_groups(profile: DataFrame, groups: DataFrame, keys: list[str], size_col: str) -> DataFrame:
+    """Attach group statistics to each member, on null-safe keys, salting very large groups."""
+    salts = joins.salt_counts(groups, keys, size_col)
+    return joins.join_unique(profile, groups, keys, salts, null_safe=True)
 
 
 def _leave_one_out(total: str, own: str, members: str) -> Column:
@@ -61,8 +57,10 @@ def merchant_peer_means(profile: DataFrame) -> DataFrame:
     For the ticket, the group sum skips null tickets while the divisor counts
     every member, and an own null ticket makes the mean null.
     """
-    out = _join_groups(profile, _merchant_group_sums(profile, MERCHANT_NARROW, "category_city"), MERCHANT_NARROW)
-    out = _join_groups(out, _merchant_group_sums(profile, MERCHANT_BROAD, "category"), MERCHANT_BROAD)
+    narrow = _merchant_group_sums(profile, MERCHANT_NARROW, "category_city")
+    broad = _merchant_group_sums(profile, MERCHANT_BROAD, "category")
+    out = _join_groups(profile, narrow, MERCHANT_NARROW, "category_city_group_size")
+    out = _join_groups(out, broad, MERCHANT_BROAD, "category_group_size")
     for tag in ("category_city", "category"):
         size = f"{tag}_group_size"
         out = (
@@ -118,7 +116,7 @@ def user_peer_means(profile: DataFrame) -> DataFrame:
         F.count("avg_ticket").alias("_n_ticket"),
     )
     members = F.col("peer_group_members").cast("double")
-    out = _join_groups(profile, groups, USER_GROUP)
+    out = _join_groups(profile, groups, USER_GROUP, "peer_group_members")
     return (
         out.withColumn("peer_avg_total_amount", F.col("_sum_amount").cast("double") / members)
         .withColumn("peer_avg_tx_count", F.col("_sum_tx_count").cast("double") / members)
