@@ -113,13 +113,34 @@ def hot_ids(rows: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     return salts("user"), salts("merchant")
 
 
+def join_dimensions(rows: DataFrame, user_side: DataFrame, merchant_side: DataFrame) -> DataFrame:
+    """Inner joins of rows to users and merchants (both unique on their ids).
+
+    A dimension with a proven small row count is broadcast; a larger one is
+    joined with its hot ids salted, the hot ids coming from one narrow count
+    over the rows.
+    """
+    small_users, small_merchants = joins.small_enough(user_side), joins.small_enough(merchant_side)
+    hot_users, hot_merchants = ({}, {}) if small_users and small_merchants else hot_ids(rows)
+    out = (
+        joins.broadcast_join(rows, user_side, ["user_id"])
+        if small_users
+        else joins.join_unique(rows, user_side, ["user_id"], hot_users)
+    )
+    return (
+        joins.broadcast_join(out, merchant_side, ["merchant_id"])
+        if small_merchants
+        else joins.join_unique(out, merchant_side, ["merchant_id"], hot_merchants)
+    )
+
+
 def out_of_home_flag(payments: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every payment with a known user and merchant, flagged when paid outside the home city."""
     rows = payments.select("tx_id", "user_id", "merchant_id")
-    hot_users, hot_merchants = hot_ids(rows)
-    joined = joins.join_unique(rows, users.select("user_id", F.col("city").alias("user_city")), ["user_id"], hot_users)
-    joined = joins.join_unique(
-        joined, merchants.select("merchant_id", F.col("city").alias("merchant_city")), ["merchant_id"], hot_merchants
+    joined = join_dimensions(
+        rows,
+        users.select("user_id", F.col("city").alias("user_city")),
+        merchants.select("merchant_id", F.col("city").alias("merchant_city")),
     )
     return joined.select(
         "tx_id",
@@ -142,9 +163,7 @@ def enriched_transactions(
     are dropped, after the anchor has been taken from all of them.
     """
     recent = lookback_filter(payments, anchor, days)
-    hot_users, hot_merchants = hot_ids(recent)
-    joined = joins.join_unique(recent, _user_side(users), ["user_id"], hot_users)
-    joined = joins.join_unique(joined, _merchant_side(merchants), ["merchant_id"], hot_merchants)
+    joined = join_dimensions(recent, _user_side(users), _merchant_side(merchants))
     return joined.select(
         "tx_id",
         "user_id",
@@ -190,9 +209,7 @@ def daily_pair_activity(
         F.sum(C.is_night()).cast("long").alias("night_count"),
         F.sum(F.when(C.is_status(C.DECLINED), 1).otherwise(0)).cast("long").alias("declined_count"),
     )
-    hot_users, hot_merchants = hot_ids(recent)
-    joined = joins.join_unique(daily, _user_side(users), ["user_id"], hot_users)
-    joined = joins.join_unique(joined, _merchant_side(merchants), ["merchant_id"], hot_merchants)
+    joined = join_dimensions(daily, _user_side(users), _merchant_side(merchants))
     return joined.withColumn(
         "out_of_home_count",
         F.when(C.is_out_of_home("user_city", "merchant_city") == 1, F.col("tx_count"))

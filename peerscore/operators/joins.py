@@ -5,11 +5,13 @@ on merchant_id all of its rows would meet in one task, and the adaptive
 planner cannot split that task when the next step (a group-by on the same
 key) relies on the join's partitioning. Hot keys are therefore salted:
 
-* ``hot_counts`` finds the keys holding more than a partition's share of the
-  rows, from a narrow count that Spark combines map-side. At most
-  HOT_FACTOR x partitions keys qualify, so the list has a proven bound.
-* ``join_unique`` gives each row of a hot key one of S salts (S grows with the
-  key's share, so each salt holds about one partition's worth of rows), copies
+* A unique side of at most BROADCAST_MAX_ROWS rows (counted first) is simply
+  broadcast: no shuffle, so no skew.
+* Otherwise ``salt_counts`` finds the keys holding more than a partition's
+  share of the rows, from a narrow count that Spark combines map-side. At
+  most HOT_FACTOR x partitions keys qualify, so the list has a proven bound.
+* ``join_unique`` then gives each row of a hot key one of S salts (S grows with
+  the key's share, so each salt holds about one partition's worth of rows), copies
   that key's single row on the unique side S times, and joins on (key, salt).
   Other keys keep salt 0 and one copy. It is one join over one pass of the
   input: nothing is scanned twice, dropped or repeated.
@@ -25,10 +27,25 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds more than 1 / (HOT_FACTOR x shuffle partitions) of the rows.
 HOT_FACTOR = 2
+
+# Unique sides up to this many rows are broadcast outright (the joined columns
+# are a few short strings, so this stays within tens of megabytes); larger
+# ones go through the salted shuffle join.
+BROADCAST_MAX_ROWS = 250_000
 NULL_TAG = "\u0000"
 KEY_SEPARATOR = "\u0001"
 
 
+def small_enough(unique: DataFrame) -> bool:
+    """True when ``unique`` has at most BROADCAST_MAX_ROWS rows (a bounded count, read early)."""
+    return unique.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+
+def broadcast_join(big: DataFrame, unique: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Inner join with ``unique`` broadcast; only for a side already checked by ``small_enough``."""
+    return join_unique(big, F.broadcast(unique), keys, None, null_safe)
+
+
 def partitions(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 

@@ -31,7 +31,13 @@ USER_GROUP = ["segment", "city"]
 
 
 def _join_groups(profile: DataFrame, groups: DataFrame, keys: list[str], size_col: str) -> DataFrame:
-    """Attach group statistics to each member, on null-safe keys, salting very large groups."""
+    """Attach group statistics to each member, on null-safe keys.
+
+    The group table is broadcast when its row count is proven small; otherwise
+    groups above a partition's share of members are salted.
+    """
+    if joins.small_enough(groups):
+        return joins.broadcast_join(profile, groups, keys, null_safe=True)
     salts = joins.salt_counts(groups, keys, size_col)
     return joins.join_unique(profile, groups, keys, salts, null_safe=True)
 

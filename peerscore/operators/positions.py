@@ -56,8 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def largest_group(df: DataFrame, group_cols: list[str]) -> int:
     """Row count of the biggest group (of the whole frame when there are no groups)."""
-    if not group_cols:
-        return df.count()
+    total = df.count()
+    if not group_cols or total <= MAX_TASK_ROWS:
+        # No group can be larger than the whole frame.
+        return total
     row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
     return int(row[0] or 0)
 
