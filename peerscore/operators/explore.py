@@ -96,7 +96,9 @@ def approved_amounts(payments: DataFrame) -> DataFrame:
     return enrich.approved_filter(payments).where(F.col("amount").isNotNull()).select("amount")
 
 
-def exact_quantile(values: DataFrame, column: str, q: float, out: str) -> DataFrame:
+def exact_quantile(
+    values: DataFrame, column: str, q: float, out: str, max_task_rows: int | None = positions.MAX_TASK_ROWS
+) -> DataFrame:
     """Exact, linearly interpolated quantile, computed without one task holding every value.
 
     Values are collapsed to distinct values with counts, their cumulative
@@ -114,7 +116,9 @@ def exact_quantile(values: DataFrame, column: str, q: float, out: str) -> DataFr
     h = q * (n - 1)
     lo, hi = int(h // 1), int(-(-h // 1))
     frac = h - lo
-    cum = positions.count_before(counts, [], [F.col(column).asc()], "_before", weight=F.col("_n"))
+    cum = positions.count_before(
+        counts, [], [F.col(column).asc()], "_before", weight=F.col("_n"), max_task_rows=max_task_rows
+    )
     covers = lambda i: (F.col("_before") <= F.lit(i)) & (F.col("_before") + F.col("_n") > F.lit(i))
     picked = cum.where(covers(lo) | covers(hi)).agg(
         F.max(F.when(covers(lo), F.col(column).cast("double"))).alias("_x_lo"),

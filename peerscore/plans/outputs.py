@@ -56,9 +56,6 @@ def stored_tables(spark, store: TableStore) -> RawTables:
     return RawTables(**frames)
 
 
-EXPORT_COLUMNS = ["object_type", "scope", "object_id", "queue_rank", "risk_score", "risk_level", "risk_reasons"]
-
-
 def export_queues_csv(run: ReviewRun) -> DataFrame:
     """Write both queues and their first 20 rows as headed CSV in queue order; read them back.
 

@@ -21,22 +21,6 @@ from peerscore.functions import columns as C
 from peerscore.operators import enrich, peers, positions, profiles, scoring
 from peerscore.sources.tables import RawTables
 
-MERCHANT_METRIC_COLUMNS = [
-    "merchant_id", "category", "city", "peer_group_level", "peer_group_size", "tx_count",
-    "turnover", "avg_ticket", "unique_users", "night_tx_share", "out_of_home_city_share",
-    "declined_share", "peer_avg_turnover", "peer_avg_tx_count", "peer_avg_ticket",
-    "turnover_peer_ratio", "tx_count_peer_ratio", "avg_ticket_peer_ratio",
-    "turnover_rank_in_category_city", "turnover_rank_in_category",
-]
-
-USER_METRIC_COLUMNS = [
-    "user_id", "segment", "city", "risk_profile", "tx_count", "distinct_merchants",
-    "active_days", "total_amount", "avg_ticket", "night_tx_share", "out_of_home_city_share",
-    "declined_share", "max_daily_tx_count", "max_daily_amount", "peer_avg_total_amount",
-    "peer_avg_tx_count", "peer_avg_ticket", "total_amount_peer_ratio", "tx_count_peer_ratio",
-    "avg_ticket_peer_ratio", "amount_rank_in_peer_group",
-]
-
 MONEY_DIGITS = 2
 SHARE_DIGITS = 4
 

@@ -100,3 +100,19 @@ def test_stream_turnover_updates_late_dates_without_double_counting(spark, tmp_p
     ingest.update_daily_turnover(spark, source, table, checkpoint)
     expected = explore.daily_turnover(payments)
     assert _same_multiset(ingest.read_daily_turnover(spark, table), expected)
+
+
+def test_loading_raw_tables_twice_stores_exact_copies(spark, tmp_path, data_root):
+    from peerscore.plans import outputs
+    from peerscore.sources.tables import TableStore
+
+    tables = RawTables.load(spark, f"{data_root}/sf0.001")
+    store = TableStore(str(tmp_path / "store"))
+    for _ in range(2):
+        report = {r.table: (r.rows, r.columns) for r in outputs.load_raw_tables(tables, store).collect()}
+    stored = outputs.stored_tables(spark, store)
+    for name, df in tables.as_dict().items():
+        assert report[name] == (df.count(), len(df.columns))
+        assert _same_multiset(getattr(stored, name), df)
+    partitions = {p.split("=")[0] for p in os.listdir(store.path("raw/payments")) if "=" in p}
+    assert partitions == {"tx_date"}

@@ -57,11 +57,25 @@ def test_count_before_with_weights_per_group(spark):
         assert got == {("x", 1): 0, ("x", 2): 5, ("x", 3): 6, (None, 1): 0, (None, 2): 4}
 
 
+@pytest.mark.parametrize("max_task_rows", [1_000_000, None])
 @pytest.mark.parametrize("q", [0.0, 0.5, 0.99, 1.0])
-def test_exact_quantile_matches_linear_interpolation(spark, q):
+def test_exact_quantile_matches_linear_interpolation(spark, q, max_task_rows):
     rnd = random.Random(7)
     values = [round(rnd.lognormvariate(3, 1), 2) for _ in range(997)] + [5.0] * 50
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(6)
-    row = explore.exact_quantile(df, "x", q, "p").first()
+    row = explore.exact_quantile(df, "x", q, "p", max_task_rows).first()
     assert row.approved_amounts == len(values)
     assert row.p == pytest.approx(float(np.quantile(np.array(values), q)), rel=1e-12)
+
+
+def test_both_plans_give_the_same_queues(spark, data_root, tmp_path):
+    from peerscore.plans.run import ReviewRun
+    from peerscore.sources.tables import TableStore
+
+    data = f"{data_root}/sf0.001"
+    windowed = ReviewRun(spark, data, store=TableStore(str(tmp_path / "a")))
+    spread = ReviewRun(spark, data, store=TableStore(str(tmp_path / "b")), max_task_rows=None)
+    for name in ("merchant_scores", "user_scores"):
+        a, b = getattr(windowed, name), getattr(spread, name)
+        assert a.count() == b.count() > 0
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
