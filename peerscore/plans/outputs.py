@@ -107,8 +107,9 @@ def risk_report_run(run: ReviewRun) -> DataFrame:
         written[name] = store.write(df, name)
         return written[name]
 
-    put("merchant_risk_metrics", run.merchant_metrics)
-    put("user_behavior_metrics", run.user_metrics)
+    # The stored metric tables also serve as the run's computed-once copies.
+    run.reuse(merchant_metrics=put("merchant_risk_metrics", run.merchant_metrics_plan()))
+    run.reuse(user_metrics=put("user_behavior_metrics", run.user_metrics_plan()))
     merchants = put("merchant_risk_scores", run.merchant_scores_plan())
     run.reuse(merchant_scores=merchants)
     put("top_merchants", merchants.where(F.col("queue_rank") <= QUEUE_HEAD))

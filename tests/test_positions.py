@@ -79,3 +79,20 @@ def test_both_plans_give_the_same_queues(spark, data_root, tmp_path):
         a, b = getattr(windowed, name), getattr(spread, name)
         assert a.count() == b.count() > 0
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_p99_lies_between_neighbouring_exact_quantiles(spark, data_root, folder):
+    import os
+
+    from peerscore.sources.tables import RawTables
+
+    if not os.path.isdir(f"{data_root}/{folder}"):
+        pytest.skip("folder not present")
+    payments = RawTables.load(spark, f"{data_root}/{folder}").payments
+    approx = explore.amount_quantile_approx(payments).first()
+    amounts = explore.approved_amounts(payments)
+    low = explore.exact_quantile(amounts, "amount", 0.989, "p").first()
+    high = explore.exact_quantile(amounts, "amount", 0.991, "p").first()
+    assert approx.approved_amounts == low.approved_amounts
+    assert low.p <= approx.amount_p99_approx <= high.p
