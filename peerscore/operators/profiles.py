@@ -23,14 +23,15 @@ def _mean_ticket() -> Column:
 def merchant_profile(activity: DataFrame) -> DataFrame:
     """One row per merchant with lookback rows; turnover stays decimal(38,2).
 
-    The group key is merchant_id alone (category and city are attributes of
-    it), so the partial aggregation combines a hot merchant's rows inside each
-    task; the distinct user count first shuffles on (merchant, user), which
-    spreads that merchant evenly.
+    Category and city depend on merchant_id alone, so they join the group
+    key: that keeps the aggregate hash-based (a string max() would force
+    Spark to sort every row) and does not change the groups. The partial
+    aggregation combines a hot merchant's rows inside each task; the distinct
+    user count first shuffles on (merchant, user), which spreads that merchant
+    evenly.
     """
-    return activity.groupBy("merchant_id").agg(
-        F.max("category").alias("category"),
-        F.max("merchant_city").alias("city"),
+    keys = ["merchant_id", F.col("category"), F.col("merchant_city").alias("city")]
+    return activity.groupBy(*keys).agg(
         F.sum("tx_count").cast("long").alias("tx_count"),
         F.coalesce(F.sum("approved_sum"), F.lit(0)).cast("decimal(38,2)").alias("turnover"),
         _mean_ticket().alias("avg_ticket"),
@@ -62,13 +63,17 @@ def user_profile(activity: DataFrame) -> DataFrame:
     """One row per active user, with daily peaks; total_amount stays decimal.
 
     Active days and peaks come from the per-day table, which leaves a single
-    distinct count (merchants) in the main aggregate. Both sides are grouped by
-    user_id, so their join needs no further shuffle.
+    distinct count (merchants) in the main aggregate. Segment, city and risk
+    profile depend on user_id alone and are grouping keys, which keeps the
+    aggregate hash-based.
     """
-    main = activity.groupBy("user_id").agg(
-        F.max("user_segment").alias("segment"),
-        F.max("user_city").alias("city"),
-        F.max("risk_profile").alias("risk_profile"),
+    keys = [
+        "user_id",
+        F.col("user_segment").alias("segment"),
+        F.col("user_city").alias("city"),
+        "risk_profile",
+    ]
+    main = activity.groupBy(*keys).agg(
         F.sum("tx_count").cast("long").alias("tx_count"),
         F.count_distinct("merchant_id").cast("long").alias("distinct_merchants"),
         F.coalesce(F.sum("approved_sum"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
