@@ -24,6 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerscore.operators import joins
+
 # Largest group that a single window task is allowed to hold.
 MAX_TASK_ROWS = 1_000_000
 
@@ -144,17 +146,20 @@ def rank_desc(
     if max_task_rows is not None and largest_group(df, group_cols) <= max_task_rows:
         win = Window.partitionBy(*group_cols).orderBy(F.col(value).desc_nulls_last())
         return df.withColumn(out, F.rank().over(win).cast("long"))
-    distinct_values = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_values = materialize(df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n")))
     ranked = _count_before_distributed(
         distinct_values,
         group_cols,
         [F.col(value).desc_nulls_last()],
         "_before",
         F.col("_n").cast("long"),
-    ).select(*group_cols, value, (F.col("_before") + 1).cast("long").alias(out))
+    ).select(*group_cols, value, "_n", (F.col("_before") + 1).cast("long").alias(out))
     keys = [*group_cols, value]
-    joined = df.alias("l").join(ranked.alias("r"), _null_safe_on("l", "r", keys), "inner")
-    return joined.select(*[F.col(f"l.{c}") for c in df.columns], F.col(f"r.{out}"))
+    # A value shared by very many rows is a hot join key: salt it (or broadcast a small table).
+    if joins.small_enough(ranked):
+        return joins.broadcast_join(df, ranked.drop("_n"), keys, null_safe=True)
+    salts = joins.salt_counts(ranked, keys, "_n")
+    return joins.join_unique(df, ranked.drop("_n"), keys, salts, null_safe=True)
 
 
 def position(

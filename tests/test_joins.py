@@ -37,3 +37,20 @@ def test_null_safe_salted_join_keeps_null_groups(spark):
     out = joins.join_unique(big_df, groups, ["g1", "g2"], salts, null_safe=True)
     got = sorted((r.id, r.members) for r in out.collect())
     assert got == sorted([("a", 50)] * 50 + [("b", 5)] * 5 + [("c", 1)])
+
+
+def test_metric_jobs_agree_with_sql_when_every_join_is_salted(spark, data_root, monkeypatch, tmp_path):
+    from peerscore import jobs, reference_sql
+    from tests import compare
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("peerscore.output.dir", str(tmp_path / "out"))
+    try:
+        data = f"{data_root}/sf0.001"
+        con = compare.duck(data)
+        for name in ("merchant_risk_metrics", "user_behavior_metrics", "enriched_transactions"):
+            _, got = compare.spark_rows(getattr(jobs, name)(spark, data))
+            _, want = compare.duck_rows(con, reference_sql.BY_JOB[name])
+            assert compare.same(got, want), compare.diff(got, want)
+    finally:
+        spark.conf.unset("peerscore.output.dir")

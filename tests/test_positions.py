@@ -96,3 +96,14 @@ def test_approximate_p99_lies_between_neighbouring_exact_quantiles(spark, data_r
     high = explore.exact_quantile(amounts, "amount", 0.991, "p").first()
     assert approx.approved_amounts == low.approved_amounts
     assert low.p <= approx.amount_p99_approx <= high.p
+
+
+def test_distributed_rank_with_salted_join_back(spark, monkeypatch):
+    from peerscore.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    rows = [(f"id{i:04d}", "hot" if i % 3 else None, 0.0 if i % 2 else float(i % 11)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id string, g string, v double").repartition(4)
+    got = {r.id: r.rk for r in positions.rank_desc(df, ["g"], "v", "rk", None).collect()}
+    for ident, g, v in rows:
+        assert got[ident] == 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
