@@ -106,7 +106,8 @@ def exact_quantile(
     values around position h = q (n - 1) are kept. Returns one row with the
     count n (as ``approved_amounts``) and the quantile, null when n is 0.
     """
-    counts = values.groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("_n"))
+    # Computed once: the total, the size check and the cumulative counts all read it.
+    counts = positions.materialize(values.groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("_n")))
     n = counts.agg(F.sum("_n")).first()[0] or 0
     spark = values.sparkSession
     if n == 0:
