@@ -202,10 +202,8 @@ def top_merchant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score explained: one row per entity and rule."""
     run = ReviewRun(spark, data_dir, share_activity=True)
-    m = scoring.score(run.merchant_metrics, scoring.MERCHANT_RULES)
-    u = scoring.score(run.user_metrics, scoring.USER_RULES)
-    return scoring.rule_breakdown(m, scoring.MERCHANT_RULES, "merchant").unionByName(
-        scoring.rule_breakdown(u, scoring.USER_RULES, "user")
+    return scoring.rule_breakdown(run.merchant_scored(), scoring.MERCHANT_RULES, "merchant").unionByName(
+        scoring.rule_breakdown(run.user_scored(), scoring.USER_RULES, "user")
     )
 
 
@@ -218,9 +216,7 @@ def queue_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per risk level and merchants per peer-group level."""
     run = ReviewRun(spark, data_dir, share_activity=True)
-    m = scoring.score(run.merchant_metrics, scoring.MERCHANT_RULES)
-    u = scoring.score(run.user_metrics, scoring.USER_RULES)
-    return reports.risk_level_counts(m, u)
+    return reports.risk_level_counts(run.merchant_scored(), run.user_scored())
 
 
 # --- Evaluation against planted cases ----------------------------------------
@@ -292,9 +288,7 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant and user scores in 30 equal-width bins each; stored as a table."""
     run = ReviewRun(spark, data_dir, share_activity=True)
-    m = scoring.score(run.merchant_metrics, scoring.MERCHANT_RULES)
-    u = scoring.score(run.user_metrics, scoring.USER_RULES)
-    return run.store.write(explore.score_histogram(m, u), "score_histogram")
+    return run.store.write(explore.score_histogram(run.merchant_scored(), run.user_scored()), "score_histogram")
 
 
 def review_digest(spark: SparkSession, data_dir: str) -> DataFrame:

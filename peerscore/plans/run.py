@@ -109,16 +109,32 @@ class ReviewRun:
     def user_scores(self) -> DataFrame:
         return positions.materialize(self.user_scores_plan())
 
+    def merchant_metrics_once(self) -> DataFrame:
+        """Merchant metrics for a single read: the computed copy if there is one, else the plan."""
+        computed = self.__dict__.get("merchant_metrics")
+        return computed if computed is not None else self.merchant_metrics_plan()
+
+    def user_metrics_once(self) -> DataFrame:
+        computed = self.__dict__.get("user_metrics")
+        return computed if computed is not None else self.user_metrics_plan()
+
+    def merchant_scored(self) -> DataFrame:
+        """Merchant metrics with flags, score, level and reasons, without queue positions."""
+        return scoring.score(self.merchant_metrics_once(), scoring.MERCHANT_RULES)
+
+    def user_scored(self) -> DataFrame:
+        return scoring.score(self.user_metrics_once(), scoring.USER_RULES)
+
     def merchant_head(self, k: int = QUEUE_HEAD) -> DataFrame:
         """First k merchants of the queue; a top-k unless the whole queue is ranked already."""
         if "merchant_scores" in self.__dict__:
             return self.merchant_scores.where(F.col("queue_rank") <= k)
-        return review.top_of_queue(scoring.score(self.merchant_metrics, scoring.MERCHANT_RULES), "merchant_id", k)
+        return review.top_of_queue(self.merchant_scored(), "merchant_id", k)
 
     def user_head(self, k: int = QUEUE_HEAD) -> DataFrame:
         if "user_scores" in self.__dict__:
             return self.user_scores.where(F.col("queue_rank") <= k)
-        return review.top_of_queue(scoring.score(self.user_metrics, scoring.USER_RULES), "user_id", k)
+        return review.top_of_queue(self.user_scored(), "user_id", k)
 
     # Evaluation and exploration -----------------------------------------
 
