@@ -54,9 +54,21 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     )
 
 
+# Stored schemas of inputs already checked in this process, by path. Deliveries
+# are immutable, so a path checked once is read again with its known schema,
+# which spares Spark a schema-inference job per read.
+_CHECKED: dict[str, T.StructType] = {}
+
+
 def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
     """Read one Parquet input and hold it to its declared schema."""
-    return check_schema(spark.read.parquet(path), declared, name)
+    known = _CHECKED.get(path)
+    if known is not None:
+        return check_schema(spark.read.schema(known).parquet(path), declared, name)
+    df = spark.read.parquet(path)
+    checked = check_schema(df, declared, name)
+    _CHECKED[path] = df.schema
+    return checked
 
 
 def input_path(data_dir: str, name: str) -> str:

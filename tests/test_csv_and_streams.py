@@ -116,3 +116,16 @@ def test_loading_raw_tables_twice_stores_exact_copies(spark, tmp_path, data_root
         assert _same_multiset(getattr(stored, name), df)
     partitions = {p.split("=")[0] for p in os.listdir(store.path("raw/payments")) if "=" in p}
     assert partitions == {"tx_date"}
+
+
+def test_inputs_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
+    from peerscore.sources.tables import SchemaMismatch, read_table
+
+    good = spark.createDataFrame([("merchant", "M1", "merchant_spike")], schemas.INJECTED_CASES)
+    good.drop("scenario").write.parquet(str(tmp_path / "missing"))
+    good.withColumn("object_id", F.lit(1)).write.parquet(str(tmp_path / "mistyped"))
+    for folder in ("missing", "mistyped"):
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, str(tmp_path / folder), schemas.INJECTED_CASES, "injected_cases")
+    good.write.parquet(str(tmp_path / "good"))
+    assert read_table(spark, str(tmp_path / "good"), schemas.INJECTED_CASES, "injected_cases").count() == 1
