@@ -9,6 +9,7 @@ in size.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -98,8 +99,15 @@ REPORT_OUTPUTS = (
 )
 
 
-def risk_report_run(run: ReviewRun) -> DataFrame:
-    """Write every report output of one run (one anchor date) and list their row counts."""
+def risk_report_run(run: ReviewRun, parallel_branches: int = 4) -> DataFrame:
+    """Write every report output of one run (one anchor date) and list their row counts.
+
+    The outputs form independent branches (merchant queue, user queue, data
+    quality, turnover, amount distribution). Their Spark jobs are submitted
+    from a few driver threads at once, so small stages of one branch fill the
+    cores left idle by another; the shared anchor and activity are computed
+    first, before the branches start.
+    """
     store = run.store
     written: dict[str, DataFrame] = {}
 
@@ -107,23 +115,39 @@ def risk_report_run(run: ReviewRun) -> DataFrame:
         written[name] = store.write(df, name)
         return written[name]
 
-    # The stored metric tables also serve as the run's computed-once copies.
-    run.reuse(merchant_metrics=put("merchant_risk_metrics", run.merchant_metrics_plan()))
-    run.reuse(user_metrics=put("user_behavior_metrics", run.user_metrics_plan()))
-    merchants = put("merchant_risk_scores", run.merchant_scores_plan())
-    run.reuse(merchant_scores=merchants)
-    put("top_merchants", merchants.where(F.col("queue_rank") <= QUEUE_HEAD))
-    users = put("user_risk_scores", run.user_scores_plan())
-    run.reuse(user_scores=users)
-    put("top_users", users.where(F.col("queue_rank") <= QUEUE_HEAD))
+    def merchant_branch() -> None:
+        # The stored tables also serve as the run's computed-once copies.
+        run.reuse(merchant_metrics=put("merchant_risk_metrics", run.merchant_metrics_plan()))
+        merchants = put("merchant_risk_scores", run.merchant_scores_plan())
+        run.reuse(merchant_scores=merchants)
+        put("top_merchants", merchants.where(F.col("queue_rank") <= QUEUE_HEAD))
+        put("top_merchant_labels", reports.top_merchant_labels(merchants, 15))
+
+    def user_branch() -> None:
+        run.reuse(user_metrics=put("user_behavior_metrics", run.user_metrics_plan()))
+        users = put("user_risk_scores", run.user_scores_plan())
+        run.reuse(user_scores=users)
+        put("top_users", users.where(F.col("queue_rank") <= QUEUE_HEAD))
+
+    def quality_branch() -> None:
+        put("data_quality_summary", run.quality())
+
+    def turnover_branch() -> None:
+        put("daily_turnover", explore.daily_turnover(run.tables.payments))
+
+    def amounts_branch() -> None:
+        put("amount_histogram", explore.amount_histogram(run.tables.payments))
+
+    run.activity  # computed once here, then read by both queue branches
+    with ThreadPoolExecutor(max_workers=max(1, parallel_branches)) as pool:
+        branches = [merchant_branch, user_branch, quality_branch, turnover_branch, amounts_branch]
+        for done in [pool.submit(b) for b in branches]:
+            done.result()
+    merchants, users = written["merchant_risk_scores"], written["user_risk_scores"]
     put("injected_case_ranks", run.case_ranks())
     put("injected_case_recall", run.recall())
-    quality = put("data_quality_summary", run.quality())
-    put("daily_turnover", explore.daily_turnover(run.tables.payments))
-    put("amount_histogram", explore.amount_histogram(run.tables.payments))
     put("score_histogram", explore.score_histogram(merchants, users))
-    put("top_merchant_labels", reports.top_merchant_labels(merchants, 15))
-    put("review_digest", run.digest(quality))
+    put("review_digest", run.digest(written["data_quality_summary"]))
     spark = run.spark
     rows = [
         spark.range(1).select(F.lit(name).alias("output"), F.lit(written[name].count()).cast("long").alias("rows"))
