@@ -31,12 +31,18 @@ def store_payments(payments: DataFrame, store: TableStore, name: str) -> DataFra
 
 
 def load_raw_tables(tables: RawTables, store: TableStore) -> DataFrame:
-    """Store the four inputs (replacing earlier copies) and report rows and columns of each."""
+    """Store the four inputs (replacing earlier copies) and report rows and columns of each.
+
+    Each stored table is also registered as a temporary view under its name,
+    so SQL written against users, merchants, payments and injected_cases runs
+    on the stored copies with ``spark.sql``.
+    """
     spark = tables.payments.sparkSession
     frames = []
     for name, df in tables.as_dict().items():
         target = f"{RAW_PREFIX}/{name}"
         stored = store_payments(df, store, target) if name == "payments" else store.write(df, target)
+        stored.createOrReplaceTempView(name)
         rows = stored.count()
         frames.append(
             spark.range(1).select(

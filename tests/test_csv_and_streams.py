@@ -116,6 +116,8 @@ def test_loading_raw_tables_twice_stores_exact_copies(spark, tmp_path, data_root
         assert _same_multiset(getattr(stored, name), df)
     partitions = {p.split("=")[0] for p in os.listdir(store.path("raw/payments")) if "=" in p}
     assert partitions == {"tx_date"}
+    by_sql = spark.sql("SELECT count(*) AS n FROM payments WHERE status = 'approved'").first().n
+    assert by_sql == tables.payments.where("status = 'approved'").count()
 
 
 def test_inputs_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
