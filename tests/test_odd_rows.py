@@ -9,26 +9,7 @@ import pytest
 from peerscore import jobs, reference_sql
 from tests import compare
 
-JOBS = [
-    "anchor_date",
-    "out_of_home_flag",
-    "merchant_profile",
-    "user_profile",
-    "merchant_risk_metrics",
-    "user_behavior_metrics",
-    "merchant_risk_scores",
-    "user_risk_scores",
-    "peer_group_sizes",
-    "injected_case_ranks",
-    "injected_case_recall",
-    "duplicate_rows",
-    "missing_values",
-    "data_quality_summary",
-    "daily_turnover",
-    "amount_quantile",
-    "amount_histogram",
-    "review_digest",
-]
+JOBS = sorted(reference_sql.BY_JOB)
 
 
 @pytest.fixture(scope="module")
