@@ -17,6 +17,7 @@ off: no file is read twice and none is skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,8 +90,16 @@ def update_daily_turnover(
 
 
 def read_daily_turnover(spark: SparkSession, table: str) -> DataFrame:
-    """Current approved turnover per date: the sum of all committed partials."""
-    partials = spark.read.schema(PARTIALS).parquet(table)
+    """Current approved turnover per date: the sum of all committed partials.
+
+    Before the first micro-batch there are no partials yet, and the result is empty.
+    """
+    try:
+        partials = spark.read.schema(PARTIALS).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        partials = spark.createDataFrame([], PARTIALS)
     return partials.groupBy("tx_date").agg(
         F.coalesce(F.sum("turnover"), F.lit(0)).cast("double").alias("turnover")
     )

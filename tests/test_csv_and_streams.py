@@ -131,3 +131,13 @@ def test_inputs_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
             read_table(spark, str(tmp_path / folder), schemas.INJECTED_CASES, "injected_cases")
     good.write.parquet(str(tmp_path / "good"))
     assert read_table(spark, str(tmp_path / "good"), schemas.INJECTED_CASES, "injected_cases").count() == 1
+
+
+def test_streams_on_an_empty_landing_folder_give_empty_tables(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    source = f"{landing}/payments*.parquet"
+    ingest.ingest_payments(spark, source, str(tmp_path / "table"), str(tmp_path / "ck1"))
+    assert ingest.read_ingested(spark, str(tmp_path / "table")).count() == 0
+    ingest.update_daily_turnover(spark, source, str(tmp_path / "turnover"), str(tmp_path / "ck2"))
+    assert ingest.read_daily_turnover(spark, str(tmp_path / "turnover")).count() == 0
