@@ -30,13 +30,16 @@ MERCHANT_BROAD = ["category"]
 USER_GROUP = ["segment", "city"]
 
 
-def _join_groups(profile: DataFrame, groups: DataFrame, keys: list[str], size_col: str) -> DataFrame:
+def _join_groups(
+    profile: DataFrame, groups: DataFrame, keys: list[str], size_col: str, profile_small: bool = False
+) -> DataFrame:
     """Attach group statistics to each member, on null-safe keys.
 
-    The group table is broadcast when its row count is proven small; otherwise
-    groups above a partition's share of members are salted.
+    The group table is broadcast when its row count is proven small (it has at
+    most as many rows as the profile, so a small profile proves it too);
+    otherwise groups above a partition's share of members are salted.
     """
-    if joins.small_enough(groups):
+    if profile_small or joins.small_enough(groups):
         return joins.broadcast_join(profile, groups, keys, null_safe=True)
     salts = joins.salt_counts(groups, keys, size_col)
     return joins.join_unique(profile, groups, keys, salts, null_safe=True)
@@ -65,8 +68,9 @@ def merchant_peer_means(profile: DataFrame) -> DataFrame:
     """
     narrow = _merchant_group_sums(profile, MERCHANT_NARROW, "category_city")
     broad = _merchant_group_sums(profile, MERCHANT_BROAD, "category")
-    out = _join_groups(profile, narrow, MERCHANT_NARROW, "category_city_group_size")
-    out = _join_groups(out, broad, MERCHANT_BROAD, "category_group_size")
+    small = joins.small_enough(profile)
+    out = _join_groups(profile, narrow, MERCHANT_NARROW, "category_city_group_size", small)
+    out = _join_groups(out, broad, MERCHANT_BROAD, "category_group_size", small)
     for tag in ("category_city", "category"):
         size = f"{tag}_group_size"
         out = (
