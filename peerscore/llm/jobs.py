@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.llm import bpe, exact_dedup, mixing, simhash, token_files, toxicity
+from peerscore.llm import bpe, exact_dedup, mixing, quality, rule_votes, simhash, token_files, toxicity
 from peerscore.llm.labelled import crc32_fold
 from peerscore.operators.positions import checkpoint_folder
 from peerscore.sources.tables import input_path
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; ``held_out`` marks those the classifier never learns from."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(crc32_fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = quality.fit_on_labels(docs, labels(spark, data_dir).where(~held_out), docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.scores(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writing signals of every document and whether the voting rules keep it."""
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return rule_votes.judge(documents(spark, data_dir)).select("doc_id", *base, "good_probability")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the text decoded from them."""
     coded = bpe.encode_documents(documents(spark, data_dir), keep_payload=False)
