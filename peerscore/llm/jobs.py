@@ -13,7 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.llm import bpe, exact_dedup, mixing, quality, rule_votes, simhash, token_files, toxicity
+from peerscore.llm import (
+    bpe,
+    exact_dedup,
+    mixing,
+    quality,
+    repeated_passages,
+    rule_votes,
+    simhash,
+    token_files,
+    toxicity,
+)
 from peerscore.llm.labelled import crc32_fold
 from peerscore.operators.positions import checkpoint_folder
 from peerscore.sources.tables import input_path
@@ -95,3 +105,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{checkpoint_folder(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_token_files(documents(spark, data_dir), path, end_id=2)
     return token_files.with_checksum(token_files.read_token_files(spark, path))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    left = repeated_passages.remove_repeats(documents(spark, data_dir), keep_payload=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

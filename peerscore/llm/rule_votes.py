@@ -37,39 +37,46 @@ def votes() -> dict[str, Column]:
         "exclamations": ratio_vote("n_exclamations", "n_words", good_to=0.05, bad_from=0.3),
         "stutters": ratio_vote("n_stutters", "n_words", good_to=0.02, bad_from=0.2),
         "repeats": ratio_vote("n_repeat_words", "n_words", good_to=0.05, bad_from=0.2),
-        "lines": ratio_vote("n_dup_lines", "n_lines", good_to=0.05, bad_from=0.3),
+        "lines": ratio_vote("n_dup_lines", "n_lines", good_to=0.05, bad_from=0.5),
         "word_length": F.when((length < 2) | (length > 20), BAD).when(length.between(3, 12), GOOD).otherwise(ABSTAIN),
     }
 
 
 def good_probability(
-    patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, pseudo_share: float = 0.02
+    patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, belief: float = 1.0, false_alarms: float = 0.005
 ) -> np.ndarray:
     """Probability that a text with each combination of votes is good.
 
     ``patterns`` has a row per combination and a column per rule; ``counts`` is
     how many documents cast it. The first guess takes a text as bad when any vote
     says so.
-    ``pseudo_share`` of all documents are added as evidence that "bad" votes are
-    rare on good texts, which keeps the two classes from changing places.
+    ``belief`` is the weight, against all documents together, of what is assumed
+    before looking: a bad text is usually bad in one way or two and fine in the
+    others, and "bad" votes on good texts are rare. Without it the two classes
+    could settle on any other split of the corpus. For the same reason no rule is
+    taken to call more than a share of ``false_alarms`` of the good texts bad.
     """
     weight = counts / counts.sum()
     cast = np.stack([patterns == vote for vote in (BAD, ABSTAIN, GOOD)], axis=2).astype(float)
     good = np.where((patterns == BAD).any(axis=1), 0.1, 0.95)
-    prior_good = pseudo_share * np.array([0.01, 0.09, 0.90])
-    prior_bad = pseudo_share * np.array([0.30, 0.20, 0.50])
+    prior_good = belief * np.array([0.003, 0.097, 0.90])
+    prior_bad = belief * np.array([0.25, 0.05, 0.70])
     for _ in range(rounds):
         share = np.clip((weight * good).sum(), 0.01, 0.99)
         logs = []
-        for part, prior, own in ((good, prior_good, share), (1 - good, prior_bad, 1 - share)):
+        for part, prior, own, most_bad in (
+            (good, prior_good, share, false_alarms),
+            (1 - good, prior_bad, 1 - share, 1.0),
+        ):
             rates = np.einsum("p,prv->rv", weight * part, cast) + prior
             rates /= rates.sum(axis=1, keepdims=True)
+            rates[:, BAD] = np.minimum(rates[:, BAD], most_bad)
             logs.append(np.log(own) + np.einsum("prv,rv->p", cast, np.log(rates)))
         good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
     return good
 
 
-def judge(docs: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, its signals, ``base_failed``, ``good_probability`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than 10 words or with more than 20% of
