@@ -21,6 +21,7 @@ from peerscore.llm import (
     repeated_passages,
     rule_votes,
     simhash,
+    surrogates,
     token_files,
     toxicity,
 )
@@ -46,6 +47,17 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, data_dir), shingle_words=4, max_bits=4)
 
 
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with its personal data replaced.
+
+    The key comes from the session setting ``peerscore.surrogate.key``; set a
+    secret one wherever results leave the team.
+    """
+    key = spark.conf.get("peerscore.surrogate.key", "peerscore")
+    clean = surrogates.replace_personal_data(documents(spark, data_dir).select("doc_id", "text"), key)
+    return clean.select(F.col("row.doc_id").alias("doc_id"), F.col("clean_text").alias("text"), "n_replaced")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.NgramClassifier:
     """The toxicity classifier, learned from four of five folds of the labelled documents."""
     learned = labels(spark, data_dir).where(crc32_fold(F.col("doc_id"), 5) != 0)
