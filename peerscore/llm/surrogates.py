@@ -14,6 +14,8 @@ share, is drawn again for all but one, until every entity has its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,18 @@ from peerscore.operators.positions import materialize
 MALE = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
 NAME = r"\p{Lu}\p{Ll}{1,24}"
-PATTERN = "|".join(
+# Everything starts where a word or number does, which is tested first: most characters go no further.
+PATTERN = r"(?<![\p{L}\p{N}])(?:%s)" % "|".join(
     [
         rf"(?=\p{{Lu}})(?<=\b(?:{MALE})\.? )({NAME})(?= {NAME})",
         rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE})\.? )({NAME})(?= {NAME})",
         rf"(?=\p{{Lu}})(?<=\b(?:{MALE}|{FEMALE})\.? (?:{NAME} )?)({NAME})",
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-        r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",
-        r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\p{N}|\.[0-9])",
-        r"(?<!\p{N})[0-9]{4}(?:[ -]?[0-9]{4}){3}(?!\p{N})",
-        r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\p{N})",
-        r"(?<![\p{L}\p{N}])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?!\p{N})",
+        r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+        r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",
+        r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\p{N}|\.[0-9])",
+        r"[0-9]{4}(?:[ -]?[0-9]{4}){3}(?!\p{N})",
+        r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\p{N})",
+        r"\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?!\p{N})",
     ]
 )
 # Set around each entity while a text is cut up; no text holds these by chance.
@@ -43,12 +46,19 @@ SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "
 LATIN, CYRILLIC = "abdefgiklmnoprstuvzBDFGKLMNPRSTVZ", "абдефгиклмнопрстувзБДФГКЛМНПРСТВЗ"
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
 def entity(piece: Column) -> Column:
     """Struct (kind, canonical, mention) of a marked entity."""
-    fields = F.split(piece, FIELD)
+    return computed_once(F.split(piece, FIELD), lambda fields: computed_once(kind_of(fields), lambda k: named(fields, k)))
+
+
+def kind_of(fields: Column) -> Column:
     mention = F.get(fields, F.lit(3))
-    digits = F.regexp_replace(mention, "[^0-9]", "")
-    kind = (
+    return (
         F.when(F.get(fields, F.lit(0)) != "", "male name")
         .when(F.get(fields, F.lit(1)) != "", "female name")
         .when(F.get(fields, F.lit(2)) != "", "surname")
@@ -58,6 +68,11 @@ def entity(piece: Column) -> Column:
         .when(mention.rlike(r"^[+(]"), "phone")
         .otherwise("card")
     )
+
+
+def named(fields: Column, kind: Column) -> Column:
+    mention = F.get(fields, F.lit(3))
+    digits = F.regexp_replace(mention, "[^0-9]", "")
     canonical = F.when(kind.isin("phone", "card"), digits).when(kind.isin("email", "secret"), F.lower(mention))
     return F.struct(kind.alias("kind"), canonical.otherwise(mention).alias("canonical"), mention.alias("mention"))
 
@@ -66,6 +81,11 @@ def surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Col
     """Canonical surrogate of an entity: the draw number ``attempt`` of its keyed hash."""
     inner = F.sha2(F.concat_ws("|", F.lit(key), kind, canonical, attempt.cast("string")), 256)
     draw = F.sha2(F.concat(F.lit(key), inner), 256)
+    return computed_once(draw, lambda d: shaped(kind, canonical, attempt, d))
+
+
+def shaped(kind: Column, canonical: Column, attempt: Column, draw: Column) -> Column:
+    """The hexadecimal ``draw`` as an entity of this kind."""
 
     def number(place: int) -> Column:
         return F.conv(F.substring(draw, 2 * place + 1, 2), 16, 10).cast("int")
@@ -142,12 +162,14 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     same = F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.xxhash64(f"row.`{text_col}`") == F.col("hash"))
     cut = cut.join(by_text, same, "left")
 
+    def written(e: Column) -> Column:
+        name = F.concat_ws("|", e["kind"], e["canonical"])
+        attempt = F.coalesce(F.try_element_at("attempts", name), F.lit(0))
+        drawn = surrogate(e["kind"], e["canonical"], attempt, key)
+        return computed_once(drawn, lambda d: in_format_of(e["mention"], e["kind"], d))
+
     def replaced(piece: Column, i: Column) -> Column:
-        e = entity(piece)
-        kind, canonical = e["kind"], e["canonical"]
-        attempt = F.coalesce(F.try_element_at("attempts", F.concat_ws("|", kind, canonical)), F.lit(0))
-        drawn = surrogate(kind, canonical, attempt, key)
-        return F.when(i % 2 == 0, piece).otherwise(in_format_of(e["mention"], kind, drawn))
+        return F.when(i % 2 == 0, piece).otherwise(computed_once(entity(piece), written))
 
     count = F.coalesce(F.floor(F.size("pieces") / 2), F.lit(0)).cast("long")
     return cut.select(
