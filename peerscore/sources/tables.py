@@ -9,6 +9,7 @@ of long plans so that later stages restart from stored data.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -54,21 +55,13 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     )
 
 
-# Stored schemas of inputs already checked in this process, by path. Deliveries
-# are immutable, so a path checked once is read again with its known schema,
-# which spares Spark a schema-inference job per read.
-_CHECKED: dict[str, T.StructType] = {}
-
-
 def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
-    """Read one Parquet input and hold it to its declared schema."""
-    known = _CHECKED.get(path)
-    if known is not None:
-        return check_schema(spark.read.schema(known).parquet(path), declared, name)
-    df = spark.read.parquet(path)
-    checked = check_schema(df, declared, name)
-    _CHECKED[path] = df.schema
-    return checked
+    """Read one Parquet input and hold it to its declared schema.
+
+    The schema is taken from the files on every read, since a delivery may have
+    been replaced at the same path.
+    """
+    return check_schema(spark.read.parquet(path), declared, name)
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -129,11 +122,13 @@ def default_store(spark: SparkSession, data_dir: str) -> TableStore:
     """Store for the outputs of jobs run on ``data_dir``.
 
     The root is ``peerscore.output.dir`` when the session sets it, else a
-    folder in the session's warehouse. Outputs of different input deliveries
-    go to different sub-folders so that runs on them never overwrite each other.
+    folder in the session's warehouse. Each delivery has a sub-folder of its own,
+    named after its folder and a digest of its whole path, so that deliveries
+    whose folders share a name never mix.
     """
     root = spark.conf.get("peerscore.output.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/peerscore"
-    tag = os.path.basename(data_dir.rstrip("/")) or "default"
-    return TableStore(f"{root.rstrip('/')}/{tag}")
+    path = data_dir.rstrip("/")
+    digest = hashlib.sha256(path.encode()).hexdigest()[:16]
+    return TableStore(f"{root.rstrip('/')}/{os.path.basename(path) or 'default'}-{digest}")

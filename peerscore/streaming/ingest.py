@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from peerscore.functions import columns as C
 from peerscore.sources import schemas
+from peerscore.sources.tables import check_schema
 
 STORED_PAYMENTS = T.StructType([*schemas.PAYMENTS.fields, T.StructField("tx_date", T.DateType())])
 PARTIALS = T.StructType(
@@ -35,7 +36,19 @@ PARTIALS = T.StructType(
 )
 
 
+def check_landed(spark: SparkSession, source: str) -> None:
+    """Refuse payments files with a missing or mistyped column; an empty landing area is fine."""
+    try:
+        landed = spark.read.parquet(source)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return
+    check_schema(landed, schemas.PAYMENTS, "payments")
+
+
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    check_landed(spark, source)
     reader = spark.readStream.schema(schemas.PAYMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
