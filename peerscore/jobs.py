@@ -309,13 +309,13 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users written as headed CSV text and read back with the declared schema."""
     run = ReviewRun(spark, data_dir)
-    return csv_io.round_trip(run.tables.users, run.store.path("csv/users"), schemas.USERS)
+    return csv_io.round_trip(run.tables.users, run.store.new_version("csv/users"), schemas.USERS)
 
 
 def payments_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments written as headed CSV text and read back with the declared schema."""
     run = ReviewRun(spark, data_dir)
-    return csv_io.round_trip(run.tables.payments, run.store.path("csv/payments"), schemas.PAYMENTS)
+    return csv_io.round_trip(run.tables.payments, run.store.new_version("csv/payments"), schemas.PAYMENTS)
 
 
 def csv_export_scores(spark: SparkSession, data_dir: str) -> DataFrame:

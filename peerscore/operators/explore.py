@@ -21,13 +21,12 @@ def row_counts(df: DataFrame, copy_key: list[str] | None = None) -> DataFrame:
     every column; counting distinct keys then gives the same answer while
     shuffling only those columns.
     """
-    rows = df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    keys = copy_key or df.columns
     # groupBy treats nulls as equal values, unlike count_distinct on several columns.
-    distinct = df.groupBy(*keys).agg(F.lit(1).alias("_one")).agg(
-        F.count(F.lit(1)).cast("long").alias("distinct_rows")
+    copies = df.groupBy(*(copy_key or df.columns)).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
     )
-    return rows.crossJoin(distinct)
 
 
 def duplicate_rows(tables: dict[str, DataFrame], copy_keys: dict[str, list[str]] | None = None) -> DataFrame:
@@ -96,20 +95,23 @@ def approved_amounts(payments: DataFrame) -> DataFrame:
     return enrich.approved_filter(payments).where(F.col("amount").isNotNull()).select("amount")
 
 
+def value_counts(values: DataFrame, column: str) -> DataFrame:
+    """(column, _n): every distinct value with its number of rows, stored for the steps that read it."""
+    return positions.materialize(values.groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("_n")))
+
+
 def exact_quantile(
-    values: DataFrame, column: str, q: float, out: str, max_task_rows: int | None = positions.MAX_TASK_ROWS
+    counts: DataFrame, column: str, q: float, out: str, max_task_rows: int | None = positions.MAX_TASK_ROWS
 ) -> DataFrame:
     """Exact, linearly interpolated quantile, computed without one task holding every value.
 
-    Values are collapsed to distinct values with counts, their cumulative
+    ``counts`` comes from ``value_counts``. The cumulative
     counts come from ``positions.count_before``, and only the (at most two)
     values around position h = q (n - 1) are kept. Returns one row with the
     count n (as ``approved_amounts``) and the quantile, null when n is 0.
     """
-    # Computed once: the total, the size check and the cumulative counts all read it.
-    counts = positions.materialize(values.groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("_n")))
     n = counts.agg(F.sum("_n")).first()[0] or 0
-    spark = values.sparkSession
+    spark = counts.sparkSession
     if n == 0:
         return spark.range(1).select(
             F.lit(0).cast("long").alias("approved_amounts"), F.lit(None).cast("double").alias(out)
@@ -132,7 +134,7 @@ def exact_quantile(
 
 
 def amount_quantile(payments: DataFrame, q: float = 0.99) -> DataFrame:
-    return exact_quantile(approved_amounts(payments), "amount", q, "amount_p99")
+    return exact_quantile(value_counts(approved_amounts(payments), "amount"), "amount", q, "amount_p99")
 
 
 def amount_quantile_approx(payments: DataFrame, q: float = 0.99, accuracy: int = 100_000) -> DataFrame:
@@ -153,7 +155,12 @@ def quantile_trim(payments: DataFrame, q: float = 0.99) -> DataFrame:
 
 
 def equal_width_histogram(
-    values: DataFrame, value: str, bins: int, count_name: str, group_cols: list[str] | None = None
+    values: DataFrame,
+    value: str,
+    bins: int,
+    count_name: str,
+    group_cols: list[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Counts in ``bins`` equal-width bins from the least to the greatest value, per group.
 
@@ -161,11 +168,13 @@ def equal_width_histogram(
     maximum; a constant column spans lo - 0.5 to hi + 0.5. Edges are computed
     as i * w + lo, and a value is placed by comparing it with those edges, so
     a value lying exactly on an edge always opens the next bin. Every bin is
-    listed, empty ones with 0.
+    listed, empty ones with 0. ``weight`` names a column that says how many rows a
+    value stands for. Groups must be few: their spans are broadcast.
     """
     group_cols = group_cols or []
     v = F.col(value).cast("double")
-    data = values.select(*group_cols, v.alias("_x")).where(F.col("_x").isNotNull())
+    times = F.col(weight) if weight else F.lit(1)
+    data = values.select(*group_cols, v.alias("_x"), times.alias("_times")).where(F.col("_x").isNotNull())
     stats = data.groupBy(*group_cols).agg(F.min("_x").alias("_lo0"), F.max("_x").alias("_hi0"))
     stats = stats.select(
         *group_cols,
@@ -178,8 +187,8 @@ def equal_width_histogram(
 
     if group_cols:
         cond = reduce(lambda a, b: a & b, [F.col(f"d.{g}").eqNullSafe(F.col(f"s.{g}")) for g in group_cols])
-        placed = data.alias("d").join(stats.alias("s"), cond, "inner").select(
-            *[F.col(f"d.{g}") for g in group_cols], "d._x", "s._lo", "s._hi", "s._step"
+        placed = data.alias("d").join(F.broadcast(stats).alias("s"), cond, "inner").select(
+            *[F.col(f"d.{g}") for g in group_cols], "d._x", "d._times", "s._lo", "s._hi", "s._step"
         )
     else:
         # One statistics row: the join is a broadcast of that single row.
@@ -195,7 +204,7 @@ def equal_width_histogram(
         .otherwise(F.col("_j0")),
     )
     counts = placed.groupBy(*group_cols, (F.col("_j") + 1).alias("bin")).agg(
-        F.count(F.lit(1)).cast("long").alias(count_name)
+        F.sum("_times").cast("long").alias(count_name)
     )
     grid = stats.crossJoin(values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
     grid = grid.select(
@@ -215,7 +224,11 @@ def equal_width_histogram(
 
 
 def amount_histogram(payments: DataFrame, bins: int = 50, q: float = 0.99) -> DataFrame:
-    return equal_width_histogram(quantile_trim(payments, q), "amount", bins, "payments")
+    """Histogram of the approved amounts up to their q-quantile, from one scan of the payments."""
+    counts = value_counts(approved_amounts(payments), "amount")
+    cut = exact_quantile(counts, "amount", q, "amount_p99").first()["amount_p99"]
+    kept = counts.where(F.col("amount").cast("double") <= F.lit(cut).cast("double"))
+    return equal_width_histogram(kept, "amount", bins, "payments", weight="_n")
 
 
 def score_histogram(merchant_scores: DataFrame, user_scores: DataFrame, bins: int = 30) -> DataFrame:

@@ -37,8 +37,8 @@ KEY_SEPARATOR = "\u0001"
 
 
 def small_enough(unique: DataFrame) -> bool:
-    """True when ``unique`` has at most BROADCAST_MAX_ROWS rows (a bounded count, read early)."""
-    return unique.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    """True when ``unique`` has at most BROADCAST_MAX_ROWS rows (each task sends one number)."""
+    return unique.count() <= BROADCAST_MAX_ROWS
 
 
 def broadcast_join(big: DataFrame, unique: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:

@@ -79,7 +79,7 @@ def export_queues_csv(run: ReviewRun) -> DataFrame:
             ("full", scores, False),
             ("top20", scores.where(F.col("queue_rank") <= QUEUE_HEAD), True),
         ):
-            path = run.store.path(f"csv/{object_type}_{scope}")
+            path = run.store.new_version(f"csv/{object_type}_{scope}")
             ordered = df.orderBy("queue_rank")
             csv_io.write_csv(ordered, path, single_file=single)
             back = csv_io.read_csv(spark, path, scores.schema)

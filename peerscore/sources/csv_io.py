@@ -5,12 +5,14 @@ would change text. The options below keep leading and trailing spaces, quote
 with doubled quotes (RFC 4180), write zone-less timestamps with microseconds
 and read multi-line quoted fields back. Spark reads an empty field and a
 quoted empty string alike when the null marker is empty, so nulls are written
-as the marker backslash-N (as many SQL tools do) and empty strings as "".
+as the marker backslash-N (as many SQL tools do) and empty strings as "". A text
+that looks like the marker gets one more backslash, which reading takes off again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -33,20 +35,39 @@ _COMMON = {
 }
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    """Texts of backslashes and a final N with one more backslash, so that none equals the null marker."""
+    texts = {c: F.col(f"`{c}`") for c in _texts(df)}
+    return df.withColumns(
+        {c: F.when(v.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), v)).otherwise(v) for c, v in texts.items()}
+    )
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    texts = {c: F.col(f"`{c}`") for c in _texts(df)}
+    return df.withColumns(
+        {c: F.when(v.rlike(r"^\\+N\z"), F.substr(v, F.lit(2))).otherwise(v) for c, v in texts.items()}
+    )
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV under ``path``, replacing what was there.
+    """Write ``df`` as headed CSV under the new folder ``path``.
 
     Row order is kept: part files follow the DataFrame's partitions, so a
     sorted DataFrame is written as ordered parts. ``single_file`` funnels the
     rows through one task and is meant for bounded results only (top-k tables).
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_COMMON).csv(path)
+    out = _escaped(df.coalesce(1) if single_file else df)
+    out.write.options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by ``write_csv`` with a declared schema, failing on bad fields."""
-    return (
+    stored = (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("emptyValue", "")
@@ -55,6 +76,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return _unescaped(stored)
 
 
 def round_trip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``read_table`` checks a Parquet input against its declared schema and fails on
 a missing or mistyped column instead of silently reading nulls. ``TableStore``
-writes results as Parquet tables under one root folder, replacing the previous
-copy, and reads them back; reading a written table back also cuts the lineage
+writes results as Parquet tables under one root folder, every write as a new
+version, and reads the newest back; reading a written table back also cuts the lineage
 of long plans so that later stages restart from stored data.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,8 +99,10 @@ class RawTables:
 class TableStore:
     """Stored result tables under one root folder, one sub-folder per table.
 
-    Every write replaces the earlier copy of that table, so re-running a job on
-    unchanged inputs rewrites identical outputs instead of appending to them.
+    Every write makes a new version in a folder of its own, whose name sorts after
+    all earlier ones, and readers get the newest complete version. Results read before a
+    rerun therefore stay readable, and a failed run leaves the previous version
+    in place. Old versions are never deleted here; remove them once nothing reads them.
     """
 
     def __init__(self, root: str):
@@ -107,15 +111,29 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_version(self, name: str) -> str:
+        """A folder that does not exist yet, for the next version of a table."""
+        return f"{self.path(name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def newest(self, spark: SparkSession, name: str) -> str:
+        """The folder of the newest version that was written to its end."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        versions = [v.getPath() for v in files.listStatus(folder)] if files.exists(folder) else []
+        for version in sorted(versions, key=lambda v: v.getName(), reverse=True):
+            if files.exists(version.suffix("/_SUCCESS")):
+                return version.toString()
+        raise FileNotFoundError(f"no complete version of {name} under {self.root}")
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        writer, version = df.write, self.new_version(name)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(df.sparkSession, name)
+        writer.parquet(version)
+        return df.sparkSession.read.parquet(version)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return spark.read.parquet(self.newest(spark, name))
 
 
 def default_store(spark: SparkSession, data_dir: str) -> TableStore:

@@ -32,6 +32,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_csv_round_trip_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
+    rows = [(i, text) for i, text in enumerate(["\\N", "\\\\N", "\\N\n", "a\\N", "N", "", None])]
+    df = spark.createDataFrame(rows, "id int, text string")
+    back = csv_io.round_trip(df, str(tmp_path / "texts"), df.schema)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_csv_round_trip_keeps_microseconds_and_cents_in_any_zone(spark, tmp_path):
     rows = [
         ("T1", "U1", "M1", dt.datetime(2026, 6, 30, 23, 59, 59, 123456), Decimal("0.10"), "online", "approved", "f" * 200, "normal"),
@@ -114,7 +121,7 @@ def test_loading_raw_tables_twice_stores_exact_copies(spark, tmp_path, data_root
     for name, df in tables.as_dict().items():
         assert report[name] == (df.count(), len(df.columns))
         assert _same_multiset(getattr(stored, name), df)
-    partitions = {p.split("=")[0] for p in os.listdir(store.path("raw/payments")) if "=" in p}
+    partitions = {p.split("=")[0] for p in os.listdir(store.newest(spark, "raw/payments").removeprefix("file:")) if "=" in p}
     assert partitions == {"tx_date"}
     by_sql = spark.sql("SELECT count(*) AS n FROM payments WHERE status = 'approved'").first().n
     assert by_sql == tables.payments.where("status = 'approved'").count()

@@ -8,7 +8,7 @@ import pytest
 
 from peerscore import jobs
 from peerscore.sources import schemas
-from peerscore.sources.tables import SchemaMismatch, read_table
+from peerscore.sources.tables import SchemaMismatch, TableStore, read_table
 from peerscore.streaming import ingest
 
 
@@ -36,3 +36,15 @@ def test_a_replaced_input_is_checked_again(spark, data_root, tmp_path):
         read_table(spark, path, schemas.PAYMENTS, "payments")
     with pytest.raises(SchemaMismatch):
         ingest.ingest_payments(spark, path, str(tmp_path / "table"), str(tmp_path / "progress"))
+
+
+def test_a_rerun_keeps_earlier_results_and_a_failed_one_changes_nothing(spark, tmp_path):
+    store = TableStore(str(tmp_path / "store"))
+    first = store.write(spark.range(3), "numbers")
+    second = store.write(spark.range(5), "numbers")
+    assert (first.count(), second.count(), store.read(spark, "numbers").count()) == (3, 5, 5)
+    with pytest.raises(Exception, match="made to fail"):
+        store.write(spark.range(9).selectExpr("raise_error('made to fail') AS id"), "numbers")
+    assert store.read(spark, "numbers").count() == 5
+    with pytest.raises(FileNotFoundError):
+        store.read(spark, "letters")

@@ -63,7 +63,7 @@ def test_exact_quantile_matches_linear_interpolation(spark, q, max_task_rows):
     rnd = random.Random(7)
     values = [round(rnd.lognormvariate(3, 1), 2) for _ in range(997)] + [5.0] * 50
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(6)
-    row = explore.exact_quantile(df, "x", q, "p", max_task_rows).first()
+    row = explore.exact_quantile(explore.value_counts(df, "x"), "x", q, "p", max_task_rows).first()
     assert row.approved_amounts == len(values)
     assert row.p == pytest.approx(float(np.quantile(np.array(values), q)), rel=1e-12)
 
@@ -91,7 +91,7 @@ def test_approximate_p99_lies_between_neighbouring_exact_quantiles(spark, data_r
         pytest.skip("folder not present")
     payments = RawTables.load(spark, f"{data_root}/{folder}").payments
     approx = explore.amount_quantile_approx(payments).first()
-    amounts = explore.approved_amounts(payments)
+    amounts = explore.value_counts(explore.approved_amounts(payments), "amount")
     low = explore.exact_quantile(amounts, "amount", 0.989, "p").first()
     high = explore.exact_quantile(amounts, "amount", 0.991, "p").first()
     assert approx.approved_amounts == low.approved_amounts
