@@ -151,9 +151,12 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     distinct = pieces.groupBy("segment").agg(F.min("id").alias("id"), F.first("text").alias("text"))
     distinct = materialize(distinct)
 
-    anchors = strings_of(distinct, anchors=True)
-    suspects = anchors.join(shared(anchors), "hash").select("segment").distinct()
-    strings = materialize(strings_of(distinct.join(suspects, "segment", "left_semi"), anchors=False))
+    # A 64-bit key of the segment is enough here: equal keys only add segments to compare.
+    key = F.xxhash64("segment").alias("segment_key")
+    anchors = strings_of(distinct, anchors=True).select("hash", "id", key)
+    suspects = anchors.join(shared(anchors), "hash").select("segment_key").distinct()
+    suspected = distinct.select("*", key).join(suspects, "segment_key", "left_semi")
+    strings = materialize(strings_of(suspected, anchors=False))
     hits = strings.join(shared(strings), "hash").where("id > first_id")
     partly = hits.groupBy("segment").agg(F.collect_list("at").alias("at"))  # at most a segment's length
 
