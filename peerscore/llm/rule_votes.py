@@ -1,10 +1,14 @@
 """Quality filtering by weak supervision: rules vote or abstain instead of each being a veto.
 
 Every rule looks at one property of a text and votes "bad", votes "good" or
-abstains. How far each vote can be trusted is not set by hand: expectation
-maximisation estimates, over all documents, how often each rule gives each vote
-to good and to bad texts, and from that the probability that a text is good. A
-text is kept when this probability reaches a threshold.
+abstains. Each property has several rules that look at it from different sides,
+so one rule that misreads a style (long words where a script writes no spaces)
+stands alone, while junk is called bad by most rules of its property.
+
+How far each vote can be trusted is not set by hand: expectation maximisation
+estimates, over all documents, how often each rule gives each vote to good texts
+and to texts that are bad in one of the properties, and from that the probability
+that a text is good. A text is kept when this probability reaches a threshold.
 
 All that the estimate needs is how many documents cast each combination of
 votes. There are at most ``3 ** rules`` combinations, whatever the corpus size.
@@ -28,52 +32,63 @@ def ratio_vote(part: str, whole: str, good_to: float, bad_from: float) -> Column
     return F.when(ratio >= bad_from, BAD).when(ratio <= good_to, GOOD).otherwise(ABSTAIN)
 
 
-def votes() -> dict[str, Column]:
-    """The vote of every rule, over the columns of ``Signals``."""
+def votes() -> dict[str, dict[str, Column]]:
+    """The vote of every rule by property, over the columns of ``Signals`` and ``Details``."""
     length = F.try_divide("word_chars", "n_words")
     return {
-        "symbols": ratio_vote("n_symbols", "n_words", good_to=0.02, bad_from=0.2),
-        "capitals": ratio_vote("n_capital_words", "n_words", good_to=0.1, bad_from=0.4),
-        "exclamations": ratio_vote("n_exclamations", "n_words", good_to=0.05, bad_from=0.3),
-        "stutters": ratio_vote("n_stutters", "n_words", good_to=0.02, bad_from=0.2),
-        "repeats": ratio_vote("n_repeat_words", "n_words", good_to=0.05, bad_from=0.2),
-        "lines": ratio_vote("n_dup_lines", "n_lines", good_to=0.05, bad_from=0.5),
-        "word_length": F.when((length < 2) | (length > 20), BAD).when(length.between(3, 12), GOOD).otherwise(ABSTAIN),
+        "symbols": {
+            "symbols": ratio_vote("n_symbols", "n_words", good_to=0.02, bad_from=0.2),
+            "symbol_words": ratio_vote("n_symbol_words", "n_words", good_to=0.02, bad_from=0.15),
+            "marks": ratio_vote("n_marks", "word_chars", good_to=0.06, bad_from=0.1),
+        },
+        "shouting": {
+            "capitals": ratio_vote("n_capital_words", "n_words", good_to=0.1, bad_from=0.4),
+            "exclamations": ratio_vote("n_exclamations", "n_words", good_to=0.05, bad_from=0.3),
+            "mark_runs": ratio_vote("n_mark_runs", "n_words", good_to=0.01, bad_from=0.1),
+        },
+        "repetition": {
+            "stutters": ratio_vote("n_stutters", "n_words", good_to=0.02, bad_from=0.2),
+            "repeats": ratio_vote("n_repeat_words", "n_words", good_to=0.05, bad_from=0.2),
+            "lines": ratio_vote("n_dup_lines", "n_lines", good_to=0.05, bad_from=0.5),
+        },
+        "words": {
+            "word_length": F.when((length < 2) | (length > 20), BAD).when(length.between(3, 12), GOOD).otherwise(ABSTAIN),
+            "odd_words": ratio_vote("n_odd_words", "n_words", good_to=0.1, bad_from=0.4),
+        },
     }
 
 
 def good_probability(
-    patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, belief: float = 1.0, false_alarms: float = 0.005
+    patterns: np.ndarray, counts: np.ndarray, properties: list[str], rounds: int = 100, belief: float = 10.0
 ) -> np.ndarray:
     """Probability that a text with each combination of votes is good.
 
-    ``patterns`` has a row per combination and a column per rule; ``counts`` is
-    how many documents cast it. The first guess takes a text as bad when any vote
-    says so.
-    ``belief`` is the weight, against all documents together, of what is assumed
-    before looking: a bad text is usually bad in one way or two and fine in the
-    others, and "bad" votes on good texts are rare. Without it the two classes
-    could settle on any other split of the corpus. For the same reason no rule is
-    taken to call more than a share of ``false_alarms`` of the good texts bad.
+    ``patterns`` has a row per combination and a column per rule, whose property
+    ``properties`` names; ``counts`` is how many documents cast it. Texts are good
+    or bad in one of the properties. The first guess takes a text as bad where at
+    least two rules of a property say so. An abstention says nothing about a text.
+    ``belief`` is the number of documents of each class that are assumed before
+    looking: they keep the classes apart in a small corpus, or where no text is
+    bad in some property, and lose their weight as documents are added.
     """
-    weight = counts / counts.sum()
-    cast = np.stack([patterns == vote for vote in (BAD, ABSTAIN, GOOD)], axis=2).astype(float)
-    good = np.where((patterns == BAD).any(axis=1), 0.1, 0.95)
-    prior_good = belief * np.array([0.003, 0.097, 0.90])
-    prior_bad = belief * np.array([0.25, 0.05, 0.70])
+    kinds = sorted(set(properties))
+    own = np.array([[rule == kind for rule in properties] for kind in kinds])
+    cast = np.stack([patterns == vote for vote in (BAD, GOOD)], axis=2).astype(float)
+    assumed = np.where(own[:, :, None], [0.9, 0.1], [0.05, 0.95])
+    assumed = belief * np.concatenate([np.broadcast_to([0.02, 0.98], (1, *assumed.shape[1:])), assumed])
+
+    bad_votes = (patterns == BAD).astype(float) @ own.T
+    member = np.column_stack([np.full(len(patterns), 0.5), np.where(bad_votes >= 2, bad_votes, 0.01)])
+    member /= member.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        share = np.clip((weight * good).sum(), 0.01, 0.99)
-        logs = []
-        for part, prior, own, most_bad in (
-            (good, prior_good, share, false_alarms),
-            (1 - good, prior_bad, 1 - share, 1.0),
-        ):
-            rates = np.einsum("p,prv->rv", weight * part, cast) + prior
-            rates /= rates.sum(axis=1, keepdims=True)
-            rates[:, BAD] = np.minimum(rates[:, BAD], most_bad)
-            logs.append(np.log(own) + np.einsum("prv,rv->p", cast, np.log(rates)))
-        good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
-    return good
+        mass = counts[:, None] * member
+        share = (mass.sum(axis=0) + 1) / (mass.sum() + member.shape[1])
+        rates = np.einsum("pc,prv->crv", mass, cast) + assumed
+        rates /= rates.sum(axis=2, keepdims=True)
+        logs = np.log(share) + np.einsum("prv,crv->pc", cast, np.log(rates))
+        member = np.exp(logs - logs.max(axis=1, keepdims=True))
+        member /= member.sum(axis=1, keepdims=True)
+    return member[:, 0]
 
 
 def judge(docs: DataFrame, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,14 +101,15 @@ def judge(docs: DataFrame, threshold: float = 0.7, id_col: str = "doc_id", text_
     """
     counted = docs.select(F.col(f"`{id_col}`").alias(id_col), signal_columns(F.col(f"`{text_col}`")).alias("signals"))
     counted = materialize(counted.select(id_col, "signals.*"))
-    names = list(votes())
-    voted = counted.select("*", F.array(*votes().values()).alias("votes"))
+    rules = [(kind, vote) for kind, group in votes().items() for vote in group.values()]
+    voted = counted.select("*", F.array(*[vote for _, vote in rules]).alias("votes"))
 
     cast = voted.groupBy("votes").count().collect()  # at most 3 ** rules rows
     probability = F.lit(None).cast("double")
     if cast:
-        patterns = np.array([row["votes"] for row in cast]).reshape(-1, len(names))
-        good = good_probability(patterns, np.array([row["count"] for row in cast], float))
+        patterns = np.array([row["votes"] for row in cast]).reshape(-1, len(rules))
+        counts = np.array([row["count"] for row in cast], float)
+        good = good_probability(patterns, counts, [kind for kind, _ in rules])
         table = docs.sparkSession.createDataFrame(
             [(row["votes"], float(p)) for row, p in zip(cast, good, strict=True)],
             "votes array<int>, good_probability double",

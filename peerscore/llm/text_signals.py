@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 from operator import eq
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 SEPARATORS = str.maketrans("\t\n\x0b\f\r", "     ")
 SYMBOLS = "#*$%&|<>"
+MARKS = (string.digits + string.punctuation).encode()
 WINDOW = 5
 
 
@@ -30,6 +32,15 @@ class Signals(NamedTuple):
     n_exclamations: int
 
 
+class Details(NamedTuple):
+    """Counts that look at the same properties as ``Signals`` from another side."""
+
+    n_symbol_words: int  # words with a symbol in them
+    n_marks: int  # ASCII digits and punctuation
+    n_mark_runs: int  # "!!" and "??"
+    n_odd_words: int  # ASCII words of one character or of 20 and more
+
+
 def words_of(text: str) -> list[str]:
     return [word for word in text.translate(SEPARATORS).split(" ") if word]
 
@@ -65,14 +76,28 @@ def signals(text: str | None) -> Signals:
     )
 
 
+def details(text: str | None) -> Details:
+    text = text or ""
+    words, raw = words_of(text), text.encode()
+    symbols = {symbol for symbol in SYMBOLS if symbol in text}
+    return Details(
+        n_symbol_words=sum(not symbols.isdisjoint(word) for word in words) if symbols else 0,
+        n_marks=len(raw) - len(raw.translate(None, MARKS)),
+        n_mark_runs=text.count("!!") + text.count("??"),
+        n_odd_words=sum(not 1 < len(word) < 20 and word.isascii() for word in words),
+    )
+
+
 def signal_columns(text: Column) -> Column:
-    """The signals of a text column as a struct of longs."""
+    """The signals and details of a text column as a struct of longs."""
+    names = [*Signals._fields, *Details._fields]
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in Signals._fields))
+    @F.arrow_udf(", ".join(f"{name} long" for name in names))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [signals(text.as_py()) for text in batch]
-            columns = zip(*rows, strict=True) if rows else [[] for _ in Signals._fields]
-            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(Signals._fields))
+            texts = [text.as_py() for text in batch]
+            rows = [(*signals(text), *details(text)) for text in texts]
+            columns = zip(*rows, strict=True) if rows else [[] for _ in names]
+            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return count(text)
