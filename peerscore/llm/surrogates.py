@@ -1,7 +1,8 @@
 """Replaces personal data by keyed surrogates of the same type and format.
 
 Found are e-mail and IP addresses, phone and card numbers, long hexadecimal
-secrets, and names after a title ("Mrs Ada Byron", "Herr Meyer"). An entity gets
+secrets, and names: whole ones after a title ("Mrs Ada Byron", "Herr Meyer") and
+every other mention of their parts in the same text ("Byron said"). An entity gets
 the same surrogate wherever it occurs, also in another spelling (upper case, other
 separators), so references stay intact; without the key nobody can
 recompute which. Numbers keep their separators and length, names their script
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 
 from peerscore.operators.positions import materialize
 
-# Titles that tell a gender, in English, German, French, Spanish and Russian.
-MALE = "Mr|Herr|Monsieur|Señor|Господин"
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
-NAME = r"\p{Lu}\p{Ll}{1,24}"
+# Titles in English, German, French, Spanish and Russian; the first two lists tell a gender.
+MALE = "Mr|Mister|Sir|Lord|Herrn?|Monsieur|Señor|Don|Господин"
+FEMALE = "Mrs|Ms|Miss|Lady|Frau|Madame|Mme|Mademoiselle|Señora|Señorita|Doña|Госпожа"
+NEUTRAL = "Dr|Doctor|Prof|Professor"
+TITLES = rf"(?:(?:{MALE}|{FEMALE}|{NEUTRAL})\b\.?[\h\n]+)+"
+# A part of a name: an initial, or a word with inner capitals and apostrophes but without a final 's.
+PART = r"\p{Lu}(?:\.|[\p{L}\p{M}]*+(?:['’](?!s(?!\p{L}))[\p{L}\p{M}]++)*+)"
+PARTICLES = r"(?:(?:de|del|der|den|di|da|do|dos|du|la|las|le|los|ten|ter|van|von|vom|zu|zur|bin|ibn|al|el|y)[\h-]|[dl]['’])*+"
+TITLED = rf"(?<![\p{{L}}\p{{N}}])(?=[MSLHDFPГ]){TITLES}{PARTICLES}{PART}(?:(?:[\h-]|(?<=\.)){PARTICLES}{PART})*+"
 # Everything starts where a word or number does, which is tested first: most characters go no further.
-PATTERN = r"(?<![\p{L}\p{N}])(?:%s)" % "|".join(
+START = r"(?<![\p{L}\p{N}])"
+PATTERN = "|".join(
     [
-        rf"(?=\p{{Lu}})(?<=\b(?:{MALE})\.? )({NAME})(?= {NAME})",
-        rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE})\.? )({NAME})(?= {NAME})",
-        rf"(?=\p{{Lu}})(?<=\b(?:{MALE}|{FEMALE})\.? (?:{NAME} )?)({NAME})",
         r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
         r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",
         r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\p{N}|\.[0-9])",
@@ -43,7 +47,8 @@ PATTERN = r"(?<![\p{L}\p{N}])(?:%s)" % "|".join(
 MARK, FIELD = "\x01entity-5f0c93d1\x01", "\x02field-5f0c93d1\x02"
 # Syllables of invented names, and the letters that write them in Cyrillic.
 SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "du"]
-LATIN, CYRILLIC = "abdefgiklmnoprstuvzBDFGKLMNPRSTVZ", "абдефгиклмнопрстувзБДФГКЛМНПРСТВЗ"
+LATIN, CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
+NAMES = ["male name", "female name", "surname"]
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -51,6 +56,36 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
+def name_patterns(found: Column) -> list[Column]:
+    """Patterns of a text's male given names, female given names and all its names.
+
+    ``found`` holds the names with their titles. The patterns match them anywhere
+    in the text, also in capitals.
+    """
+
+    def parts(names: Column) -> Column:
+        return F.flatten(F.transform(names, lambda name: F.regexp_extract_all(name, F.lit(f"({PART})"), F.lit(1))))
+
+    def given(titles: str) -> Column:
+        # Without the title and the last part.
+        titled = F.filter(found, lambda name: name.rlike(rf"^(?:{titles})\b"))
+        return parts(F.transform(titled, lambda name: F.regexp_extract(name, rf"^{TITLES}(.*)\h", 1)))
+
+    def pattern(names: Column) -> Column:
+        written = F.array_distinct(F.concat(names, F.transform(names, F.upper)))
+        # An initial ends with its full stop, any other part where the word does.
+        ends = F.transform(
+            written,
+            lambda name: F.when(name.endswith("."), F.concat(F.substring(name, 1, 1), F.lit(r"\."))).otherwise(
+                F.concat(F.regexp_replace(name, "['’]", "['’]"), F.lit(r"(?![\p{L}\p{M}\p{N}])"))
+            ),
+        )
+        return F.array_join(F.concat(F.array(F.lit("(?!)")), ends), "|")
+
+    everything = parts(F.transform(found, lambda name: F.regexp_replace(name, f"^{TITLES}", "")))
+    return [pattern(given(MALE)), pattern(given(FEMALE)), pattern(everything)]
+
+
 def entity(piece: Column) -> Column:
     """Struct (kind, canonical, mention) of a marked entity."""
     return computed_once(F.split(piece, FIELD), lambda fields: computed_once(kind_of(fields), lambda k: named(fields, k)))
@@ -74,6 +109,7 @@ def named(fields: Column, kind: Column) -> Column:
     mention = F.get(fields, F.lit(3))
     digits = F.regexp_replace(mention, "[^0-9]", "")
     canonical = F.when(kind.isin("phone", "card"), digits).when(kind.isin("email", "secret"), F.lower(mention))
+    canonical = canonical.when(kind.isin(NAMES), F.translate(F.lower(mention), "’", "'"))
     return F.struct(kind.alias("kind"), canonical.otherwise(mention).alias("canonical"), mention.alias("mention"))
 
 
@@ -98,7 +134,7 @@ def shaped(kind: Column, canonical: Column, attempt: Column, draw: Column) -> Co
     # Each further attempt adds a syllable, so names never run out.
     longer = F.array_join(F.transform(F.array_repeat(syllable(3), attempt), lambda s: s), "")
     ending = F.when(kind == "male name", "n").when(kind == "female name", "na").otherwise("ter")
-    name = F.initcap(F.concat(syllable(0), syllable(1), syllable(2), longer, ending))
+    name = F.concat(syllable(0), syllable(1), syllable(2), longer, ending)
     return (
         F.when(kind == "email", F.concat(F.translate(F.substring(draw, 1, 16), "0123456789", "ghijklmnop"), F.lit("@example.org")))
         .when(kind == "secret", F.substr(F.repeat(draw, F.ceil(F.length(canonical) / 64).cast("int")), F.lit(1), F.length(canonical)))
@@ -114,7 +150,11 @@ def in_format_of(mention: Column, kind: Column, drawn: Column) -> Column:
     gaps = F.split(mention, "[0-9]")
     filled = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.substr(drawn, i + 1, F.lit(1)))), "")
     capitals = kind.isin("email", "secret") & (mention == F.upper(mention))
-    return F.when(kind.isin("phone", "card"), filled).when(capitals, F.upper(drawn)).otherwise(drawn)
+    initial = F.concat(F.upper(F.substring(drawn, 1, 1)), F.lit("."))
+    shouted = (mention == F.upper(mention)) & (F.length(mention) > 1)
+    name = F.when(mention.endswith("."), initial).when(shouted, F.upper(drawn)).otherwise(F.initcap(drawn))
+    written = F.when(kind.isin("phone", "card"), filled).when(kind.isin(NAMES), name)
+    return written.when(capitals, F.upper(drawn)).otherwise(drawn)
 
 
 def redrawn(entities: DataFrame, key: str) -> DataFrame:
@@ -145,10 +185,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     other columns travel inside ``row`` untouched, so their names cannot clash; an
     empty table gives an empty result.
     """
-    marked = F.regexp_replace(
-        F.col(f"row.`{text_col}`"), PATTERN, f"{MARK}$1{FIELD}$2{FIELD}$3{FIELD}$0{MARK}"
-    )
-    cut = docs.select(F.struct("*").alias("row")).withColumn("pieces", F.split(marked, MARK))
+    text = F.col(f"row.`{text_col}`")
+    male, female, other = name_patterns(F.col("found"))
+    # The same pattern for all texts without names, so it is compiled once for them.
+    own = F.concat(F.lit(f"{START}(?:{PATTERN}|("), male, F.lit(")|("), female, F.lit(")|("), other, F.lit("))"))
+    pattern = F.when(F.size("found") > 0, own).otherwise(f"{START}(?:{PATTERN}|(?!)()()())")
+    marked = F.regexp_replace(text, pattern, F.lit(f"{MARK}$1{FIELD}$2{FIELD}$3{FIELD}$0{MARK}"))
+    titled = docs.select(F.struct("*").alias("row"))
+    titled = titled.withColumn("found", F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)))
+    cut = titled.select("row", F.split(marked, MARK).alias("pieces"))
     found = F.transform(F.filter("pieces", lambda _, i: i % 2 == 1), entity)
     mentions = cut.select(
         F.col(f"row.`{id_col}`").alias("id"), F.xxhash64(f"row.`{text_col}`").alias("hash"), F.explode(found).alias("e")
