@@ -1,7 +1,7 @@
 """Replaces personal data by keyed surrogates of the same type and format.
 
-Found are e-mail and IP addresses, phone and card numbers, long hexadecimal
-secrets, and names: whole ones after a title ("Mrs Ada Byron", "Herr Meyer") and
+Found are e-mail and IP addresses, phone, card, bank account and national id
+numbers, secrets, and names: whole ones after a title ("Mrs Ada Byron", "Herr Meyer") and
 every other mention of their parts in the same text ("Byron said"). An entity gets
 the same surrogate wherever it occurs, also in another spelling (upper case, other
 separators), so references stay intact; without the key nobody can
@@ -31,16 +31,44 @@ TITLES = rf"(?:(?:{MALE}|{FEMALE}|{NEUTRAL})\b\.?[\h\n]+)+"
 PART = r"\p{Lu}(?:\.|[\p{L}\p{M}]*+(?:['’](?!s(?!\p{L}))[\p{L}\p{M}]++)*+)"
 PARTICLES = r"(?:(?:de|del|der|den|di|da|do|dos|du|la|las|le|los|ten|ter|van|von|vom|zu|zur|bin|ibn|al|el|y)[\h-]|[dl]['’])*+"
 TITLED = rf"(?<![\p{{L}}\p{{N}}])(?=[MSLHDFPГ]){TITLES}{PARTICLES}{PART}(?:(?:[\h-]|(?<=\.)){PARTICLES}{PART})*+"
+# Words before a number or secret that tell what it is, where its form alone does not.
+NUMBER_CUES = (
+    "tel|telefon|telephone|teléfono|téléphone|phone|mobile|mobil|móvil|handy|fax|call|card|karte|carte|tarjeta|iban|account|konto"
+    "|ssn|social security|insurance|passport|pass|ausweis|id|dni|nie|nif|nir|steuer-id|tax id"
+)
+SECRET_CUES = "password|passwort|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|contraseña|mot de passe"
+JOINT = r"(?:[ _]?(?:number|nummer|no|nr|número|numéro))?[.\"']?[ ]?[:=#]?[ ]?[\"']?"
+END = r"(?![\p{L}\p{N}])"
 # Everything starts where a word or number does, which is tested first: most characters go no further.
 START = r"(?<![\p{L}\p{N}])"
 PATTERN = "|".join(
     [
         r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-        r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])",
+        rf"(?:[0-9a-f]{{32,}}+|[0-9A-F]{{32,}}+){END}",
         r"(?<!\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\p{N}|\.[0-9])",
+        # IPv6, whole or shortened
+        rf"(?=[0-9a-fA-F]{{1,4}}:)(?:(?:[0-9a-fA-F]{{1,4}}:){{7}}[0-9a-fA-F]{{1,4}}"
+        rf"|(?=[a-fA-F:]*+[0-9])(?:[0-9a-fA-F]{{1,4}}:){{1,6}}(?::[0-9a-fA-F]{{1,4}}){{1,6}}){END}",
+        # IBAN: at least ten digits, so that words in capitals are none
+        rf"(?=[A-Z]{{2}}[0-9]{{2}})(?=(?:[A-Z ]{{0,6}}[0-9]){{10}})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{END}",
+        # Cards of 16, 15 and 14 digits
         r"[0-9]{4}(?:[ -]?[0-9]{4}){3}(?!\p{N})",
-        r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\p{N})",
+        r"3(?:[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}|(?:0[0-5]|[689][0-9])[0-9][ -]?[0-9]{6}[ -]?[0-9]{4})(?!\p{N})",
+        # Phone numbers: with brackets, with a country code, in groups of 3-3-4, with a leading zero
+        r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,5}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\p{N})",
         r"\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?!\p{N})",
+        r"(?:1[ .-])?(?:[0-9]{3}-[0-9]{3}-|[0-9]{3}\.[0-9]{3}\.|[0-9]{3} [0-9]{3} )[0-9]{4}(?!\p{N})",
+        r"0[1-9][0-9]{0,3}(?:[ /-][0-9]{6,8}|[ /-][0-9]{3,4}[ -][0-9]{3,4}|(?:[ .][0-9]{2}){4})(?!\p{N})",
+        # National ids: American, British, Spanish and French
+        rf"(?:[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|[A-Z]{{2}} ?[0-9]{{2}} ?[0-9]{{2}} ?[0-9]{{2}} ?[A-D]|(?:[0-9]{{8}}|[XYZ][0-9]{{7}})-?[A-Z]){END}",
+        rf"[12] [0-9]{{2}} [01][0-9] [0-9][0-9AB] [0-9]{{3}} [0-9]{{3}}(?: [0-9]{{2}})?{END}",
+        # Any other number of 6 digits and more after a word that says what it is
+        rf"(?=[0-9A-Z]{{0,3}}[0-9])(?<=(?i:\b(?:{NUMBER_CUES}){JOINT}))(?=(?:[A-Z /.-]?[0-9]){{6}})[0-9A-Z]++(?:[ /.-][0-9]++)*+{END}",
+        # Secrets: with a known beginning, after a word that says so, or long and mixed
+        r"(?:[sprk]k[_-]|gh[pousr]_|github_pat_|glpat-|xox[abeprs]-|AKIA|ASIA|AIza)[\p{Alnum}_-]{16,}+",
+        r"eyJ[\p{Alnum}_-]{8,}+\.[\p{Alnum}_-]{8,}+(?:\.[\p{Alnum}_-]++)?",
+        rf"(?<=[:=][ \"']{{0,2}})(?<=(?i:(?:{SECRET_CUES})[\"']?[ ]?[:=][ ]?[\"']?))[^\s\"'\x01\x02]{{6,}}+",
+        r"(?=[\p{Alnum}+/_]{24})(?=[a-z0-9+/_]*+[A-Z])(?=[A-Z0-9+/_]*+[a-z])(?=[A-Za-z+/_]*+[0-9])[\p{Alnum}+/_]{24,}+=*+",
     ]
 )
 # Set around each entity while a text is cut up; no text holds these by chance.
@@ -48,6 +76,7 @@ MARK, FIELD = "\x01entity-5f0c93d1\x01", "\x02field-5f0c93d1\x02"
 # Syllables of invented names, and the letters that write them in Cyrillic.
 SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "du"]
 LATIN, CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
+NUMBERS = ["phone", "card", "number"]
 NAMES = ["male name", "female name", "surname"]
 
 
@@ -101,14 +130,19 @@ def kind_of(fields: Column) -> Column:
         .when(mention.rlike("^[0-9a-fA-F]{32,}$"), "secret")
         .when(mention.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "ip")
         .when(mention.rlike(r"^[+(]"), "phone")
-        .otherwise("card")
+        .when(mention.rlike(r"^[0-9]{4}(?:[ -]?[0-9]{4}){3}$"), "card")
+        .when(mention.rlike(r"^[0-9a-fA-F]*:[0-9a-fA-F:]*$"), "ipv6")
+        .when(mention.rlike(r"^[0-9 /.()-]+$"), "number")
+        .when(mention.rlike(r"^[0-9A-Z /.-]+$"), "code")
+        .otherwise("mixed secret")
     )
 
 
 def named(fields: Column, kind: Column) -> Column:
     mention = F.get(fields, F.lit(3))
     digits = F.regexp_replace(mention, "[^0-9]", "")
-    canonical = F.when(kind.isin("phone", "card"), digits).when(kind.isin("email", "secret"), F.lower(mention))
+    canonical = F.when(kind.isin(NUMBERS), digits).when(kind.isin("email", "secret"), F.lower(mention))
+    canonical = canonical.when(kind == "code", F.regexp_replace(mention, "[ /.-]", "")).when(kind == "ipv6", F.lower(mention))
     canonical = canonical.when(kind.isin(NAMES), F.translate(F.lower(mention), "’", "'"))
     return F.struct(kind.alias("kind"), canonical.otherwise(mention).alias("canonical"), mention.alias("mention"))
 
@@ -133,18 +167,37 @@ def shaped(kind: Column, canonical: Column, attempt: Column, draw: Column) -> Co
     same_length = F.concat(F.substring(canonical, 1, 1), F.substr(digits, F.lit(1), F.length(canonical) - 1))
     # Each further attempt adds a syllable, so names never run out.
     longer = F.array_join(F.transform(F.array_repeat(syllable(3), attempt), lambda s: s), "")
+    long_draw = F.repeat(draw, F.ceil(F.length(canonical) / 64).cast("int"))
     ending = F.when(kind == "male name", "n").when(kind == "female name", "na").otherwise("ter")
     name = F.concat(syllable(0), syllable(1), syllable(2), longer, ending)
     return (
         F.when(kind == "email", F.concat(F.translate(F.substring(draw, 1, 16), "0123456789", "ghijklmnop"), F.lit("@example.org")))
-        .when(kind == "secret", F.substr(F.repeat(draw, F.ceil(F.length(canonical) / 64).cast("int")), F.lit(1), F.length(canonical)))
+        .when(kind == "secret", F.substr(long_draw, F.lit(1), F.length(canonical)))
         .when(kind == "ip", F.concat_ws(".", *[(number(i) % 254 + 1).cast("string") for i in range(4)]))
-        .when(kind.isin("phone", "card"), same_length)
+        .when(kind.isin(NUMBERS), same_length)
+        .when(kind.isin("code", "ipv6", "mixed secret"), alike(canonical, long_draw, kind == "ipv6"))
         .when(canonical.rlike(r"^\p{IsCyrillic}"), F.translate(name, LATIN, CYRILLIC))
         .otherwise(name)
     )
 
 
+def alike(canonical: Column, draw: Column, hexadecimal: Column) -> Column:
+    """``canonical`` with every digit and letter replaced by one of its sort, taken from ``draw``."""
+
+    def sign(old: Column, place: Column) -> Column:
+        drawn = F.substr(draw, place + 1, F.lit(1))
+        letter = F.translate(drawn, "0123456789", "ghijklmnop")
+        return (
+            F.when(~old.rlike(r"[\p{L}\p{N}]"), old)
+            .when(hexadecimal, drawn)
+            .when(old.rlike("[0-9]"), F.translate(drawn, "abcdef", "012345"))
+            .when(old == F.lower(old), letter)
+            .otherwise(F.upper(letter))
+        )
+
+    return F.array_join(F.transform(F.split(canonical, ""), sign), "")
+
+
 def in_format_of(mention: Column, kind: Column, drawn: Column) -> Column:
     """The surrogate written like the mention: its separators, or its capitals."""
     gaps = F.split(mention, "[0-9]")
@@ -153,7 +206,18 @@ def in_format_of(mention: Column, kind: Column, drawn: Column) -> Column:
     initial = F.concat(F.upper(F.substring(drawn, 1, 1)), F.lit("."))
     shouted = (mention == F.upper(mention)) & (F.length(mention) > 1)
     name = F.when(mention.endswith("."), initial).when(shouted, F.upper(drawn)).otherwise(F.initcap(drawn))
-    written = F.when(kind.isin("phone", "card"), filled).when(kind.isin(NAMES), name)
+    # A code is written in groups like the mention: each sign takes the place of as many as came before it.
+    signs = F.split(mention, "")
+    grouped = F.array_join(
+        F.transform(
+            signs,
+            lambda sign, i: F.when(sign.rlike("[ /.-]"), sign).otherwise(
+                F.substr(drawn, F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), "[ /.-]", "")), F.lit(1))
+            ),
+        ),
+        "",
+    )
+    written = F.when(kind.isin(NUMBERS), filled).when(kind == "code", grouped).when(kind.isin(NAMES), name)
     return written.when(capitals, F.upper(drawn)).otherwise(drawn)
 
 
