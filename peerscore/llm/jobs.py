@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscore.llm import (
+    alignment,
+    bloom_lm,
     bpe,
     exact_dedup,
+    importance,
     mixing,
     quality,
     repeated_passages,
@@ -123,3 +126,22 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold."""
     left = repeated_passages.remove_repeats(documents(spark, data_dir), keep_payload=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; the model never learns from those marked ``held_out``."""
+    held_out = F.coalesce(crc32_fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    scored = bloom_lm.score_texts(documents(spark, data_dir), learn=~held_out)
+    counts = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), *counts)
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that they resemble the benchmark texts; every document's weight."""
+    target = spark.read.parquet(input_path(data_dir, "benchmark"))
+    return importance.resample(documents(spark, data_dir), target, percent=10, min_words=20, buckets=10_000, seed=2024)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.align_documents(documents(spark, data_dir))
