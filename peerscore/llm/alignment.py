@@ -97,7 +97,7 @@ class Aligner:
         self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
         self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
         self.b_size = np.array([len(t) for t in self.b_bytes])
-        self.table = WordTable(self.align)
+        self.table = WordTable(self.align, limit=100_000)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,22 +26,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from peerscore.llm.word_cache import WordCache, tokenizer_file, without_limits
+from peerscore.llm.word_cache import tokenizer_file, without_limits
+from peerscore.llm.word_table import SAFE_SPACE, WordTable
 
 STORED = "doc_id long, file_no int, before_in_file long, n_tokens long, ids array<int>"
 
 
-@lru_cache(maxsize=2)
-def library_cache(tokenizer_json: str) -> WordCache:
-    """Word cache over the tokenizers library, kept by a worker process between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-    tokenizer = Tokenizer.from_str(without_limits(tokenizer_json))
+class WholeTextEncoder:
+    """Encodes texts with the tokenizers library, each distinct word once."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        self.tokenizer = Tokenizer.from_str(without_limits(tokenizer_json))
+        self.table = WordTable(lambda words: self.encode([" " + word for word in words]))
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
 
-    def encode(words: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as unsigned 32-bit integers."""
+        # No space stands before the first word, which is encoded by itself.
+        cut = [SAFE_SPACE.split(text, 1) for text in texts]
+        later = [rest[0] for _, *rest in cut if rest]
+        found = iter(self.table.look_up(later))
+        first = self.encode([word for word, *_ in cut])
+        return [b"".join([head, *(next(found) if rest else ())]) for head, (_, *rest) in zip(first, cut, strict=True)]
 
-    return WordCache(encode)
+
+@lru_cache(maxsize=2)
+def library_encoder(tokenizer_json: str) -> WholeTextEncoder:
+    """The encoder and its word table, kept by a worker process between tasks."""
+    return WholeTextEncoder(tokenizer_json)
 
 
 def write_token_files(
@@ -61,11 +78,11 @@ def write_token_files(
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, before, file_no = library_cache(tokenizer_json), 0, TaskContext.get().partitionId()
+        encoder, before, file_no = library_encoder(tokenizer_json), 0, TaskContext.get().partitionId()
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
-                encoded = [x + end for x in cache.texts([t or "" for t in part.column(1).to_pylist()])]
+                encoded = [x + end for x in encoder.texts([t or "" for t in part.column(1).to_pylist()])]
                 offsets = np.cumsum([0, *[len(x) // 4 for x in encoded]])
                 ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
                 columns = {

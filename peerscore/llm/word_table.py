@@ -32,26 +32,30 @@ class WordTable:
         """The values of each text's words, in order; a space is taken to stand before every text."""
         if len(self.recent) > self.limit:
             self.recent, self.older = {}, self.recent
-        found, open_texts, new = [], {}, set()
-        for i, text in enumerate(texts):
+        found, gaps, new = [], [], set()
+        for text in texts:
             words = text.split(" ")
             values = list(map(self.recent.get, words))
+            found.append(values)
             if None in values:
-                missing = [word for word, value in zip(words, values, strict=True) if value is None]
+                at = [k for k, value in enumerate(values) if value is None]
+                missing = [words[k] for k in at]
                 # Next to other white space, a space may lie inside a token.
-                if any(not word or word[-1].isspace() for word in missing):
+                if any(map(str.isspace, {word[-1:] or " " for word in missing})):
                     words = SAFE_SPACE.split(text)
-                    missing = [word for word in words if word not in self.recent]
-                open_texts[i] = words
+                    values[:] = map(self.recent.get, words)
+                    at = [k for k, value in enumerate(values) if value is None]
+                    missing = [words[k] for k in at]
+                gaps.append((values, at, missing))
                 new.update(missing)
-            found.append(values)
         if new:
             again = {word: self.older[word] for word in new if word in self.older}
             self.recent.update(again)
             fresh = list(new.difference(again))
             self.recent.update(zip(fresh, self.values(fresh), strict=True))
-            for i, words in open_texts.items():
-                found[i] = list(map(self.recent.__getitem__, words))
+            for values, at, missing in gaps:
+                for k, word in zip(at, missing, strict=True):
+                    values[k] = self.recent[word]
             # Only at the end of a text is a space behind these words safe to cut at.
             for word in fresh:
                 if not word or word[-1].isspace():
