@@ -26,6 +26,13 @@ def tx_hour(ts: Column | str = "tx_timestamp") -> Column:
     return F.hour(col_or_name(ts)).cast("int")
 
 
+def wall_clock_micros(ts: Column | str = "tx_timestamp") -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, the same in every session time zone."""
+    ts = col_or_name(ts)
+    minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def is_night(ts: Column | str = "tx_timestamp") -> Column:
     """1 for hours 0 to 5, else 0 (also for a null timestamp)."""
     h = F.hour(col_or_name(ts))

@@ -12,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.operators import enrich, evaluate, explore, inject, peers, profiles, reports, scoring
-from peerscore.plans import backtest, outputs
+from peerscore.operators import (
+    devices,
+    enrich,
+    evaluate,
+    explore,
+    inject,
+    peers,
+    profiles,
+    reports,
+    scoring,
+    trends,
+)
+from peerscore.plans import backtest, nightly, outputs
 from peerscore.plans.run import QUEUE_HEAD, ReviewRun
 from peerscore.sources import csv_io, schemas
-from peerscore.sources.tables import RawTables
-from peerscore.streaming import ingest
+from peerscore.sources.tables import RawTables, default_store
+from peerscore.streaming import alerts, ingest
 
 # --- Lookback and row flags -------------------------------------------------
 
@@ -363,6 +374,47 @@ def daily_turnover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_daily_turnover(spark, table)
 
 
+def burst_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with 25 or more payment attempts on one date, kept up to date by a restartable stream."""
+    store = default_store(spark, data_dir)
+    checkpoint = store.path("streams/_checkpoints/burst_alerts")
+    alerts.update_burst_alerts(spark, payment_files(data_dir), store, checkpoint)
+    return alerts.read_alerts(spark, store)
+
+
+# --- Nightly run, trends and networks -------------------------------------------
+
+
+def nightly_review_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivery into the stored payments, rescore both queues, and show what changed since the day before."""
+    return nightly.nightly_review_update(RawTables.load(spark, data_dir), default_store(spark, data_dir))
+
+
+def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users who paid from the same devices within an hour, with their riskiest score."""
+    run = ReviewRun(spark, data_dir)
+    return devices.shared_device_groups(run.tables.payments, run.user_scored(), minutes=60)
+
+
+def monthly_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of every merchant and user against the mean of its earlier months."""
+    return trends.monthly_activity_trend(RawTables.load(spark, data_dir).payments)
+
+
+def merchant_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants by month of registration: how many stay active and what they turn over as they age."""
+    t = RawTables.load(spark, data_dir)
+    return trends.merchant_cohorts(t.payments, t.merchants)
+
+
+def score_method_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the rule score and of a plain anomaly score at every planted entity."""
+    run = ReviewRun(spark, data_dir, share_activity=True)
+    merchants = evaluate.method_comparison(run.merchant_scores, run.labels, "merchant", scoring.MERCHANT_RULES)
+    users = evaluate.method_comparison(run.user_scores, run.labels, "user", scoring.USER_RULES)
+    return merchants.unionByName(users)
+
+
 # --- Planting anomalies for back-tests ------------------------------------------
 
 

@@ -48,6 +48,9 @@ def lookback_filter(
     # Midnight of the first kept date as a zone-less literal: to_date(ts) >= start
     # and ts >= start 00:00:00 select the same rows, and the latter is pushed down.
     bound = F.lit(start).cast("timestamp_ntz")
+    if "tx_date" in payments.columns:
+        # A stored table is partitioned by date: the other dates' files are not even opened.
+        payments = payments.where(F.col("tx_date") >= F.lit(start))
     return payments.where(F.col("tx_timestamp") >= bound)
 
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerscore.operators import positions
+from peerscore.operators.scoring import RuleSet
+
 TOP_NS = (5, 10, 20)
 ID_SEPARATOR = ", "
 
@@ -82,3 +85,51 @@ def recall_at_n(
 def stack(frames: list[DataFrame]) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def anomaly_scores(scores: DataFrame, rule_set: RuleSet) -> DataFrame:
+    """(object_id, score) of a plain anomaly score: the mean distance of the rules' metrics from the average entity.
+
+    Each metric is standardised over all scored entities; one with a single value for all counts as 0.
+    """
+    metrics = [rule.metric for rule in rule_set.rules]
+    values = scores.select(
+        F.col(rule_set.entity_key).alias("object_id"), *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in metrics]
+    )
+    sides = {"mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max}
+    stats = values.agg(*[f(m).alias(f"{m}_{side}") for m in metrics for side, f in sides.items()]).first()
+
+    def distance(m: str) -> Column:
+        if stats[f"{m}_least"] == stats[f"{m}_most"]:  # also when nothing is scored
+            return F.lit(0.0)
+        return (F.col(m) - F.lit(stats[f"{m}_mean"])) / F.lit(stats[f"{m}_spread"])
+
+    total = reduce(lambda a, b: a + b, map(distance, metrics))
+    return values.select("object_id", F.round(total / len(metrics), 6).alias("score"))
+
+
+def method_comparison(
+    scores: DataFrame, labels: DataFrame, object_type: str, rule_set: RuleSet, max_task_rows: int | None = positions.MAX_TASK_ROWS
+) -> DataFrame:
+    """Precision and recall of the rule score and of the anomaly score wherever a labelled entity turns up.
+
+    ``scores`` is the ranked queue of one type; ``labels`` are distinct and are not used for scoring.
+    """
+    rule = scores.select(F.col(rule_set.entity_key).alias("object_id"), F.col("risk_score").alias("score"), F.col("queue_rank").alias("rank"))
+    order = [F.col("score").desc(), F.col("object_id").asc()]
+    anomaly = positions.position(positions.materialize(anomaly_scores(scores, rule_set)), order, "rank", max_task_rows)
+    ids = labels.where(F.col("object_type") == object_type).select("object_id")
+    total = ids.count()
+    both = rule.withColumn("method", F.lit("rule")).unionByName(anomaly.withColumn("method", F.lit("anomaly")))
+    hits = positions.materialize(both.join(ids, "object_id"))
+    found = positions.count_before(hits, ["method"], [F.col("rank").asc()], "earlier", max_task_rows=max_task_rows)
+    return found.withColumn("found", F.col("earlier") + 1).select(
+        F.lit(object_type).alias("object_type"),
+        "method",
+        "object_id",
+        F.col("rank").cast("long").alias("rank"),
+        "score",
+        "found",
+        (F.col("found") / F.col("rank")).alias("precision"),
+        (F.col("found") / F.lit(total)).alias("recall"),
+    )

@@ -590,7 +590,101 @@ RULE_BREAKDOWN = _with(*BOTH) + (
 )
 
 # Job name -> SQL stating its result.
+BURST_ALERTS = """WITH once AS (SELECT DISTINCT * FROM payments WHERE user_id IS NOT NULL AND tx_timestamp IS NOT NULL),
+placed AS (
+  SELECT *, CAST(tx_timestamp AS DATE) AS tx_date,
+         row_number() OVER (PARTITION BY user_id, CAST(tx_timestamp AS DATE) ORDER BY tx_timestamp) AS place
+  FROM once
+)
+SELECT user_id, tx_date, count(*) AS tx_count,
+       CAST(max(tx_timestamp) FILTER (WHERE place = 25) AS TIMESTAMP) AS reached_at,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'approved'), 0) AS DOUBLE) AS approved_amount
+FROM placed GROUP BY user_id, tx_date HAVING count(*) >= 25"""
+
+_MONTHS = """months AS (
+  SELECT *, CAST(date_trunc('month', tx_timestamp) AS DATE) AS month,
+         CASE WHEN hour(tx_timestamp) BETWEEN 0 AND 5 THEN 1 ELSE 0 END AS is_night
+  FROM payments WHERE tx_timestamp IS NOT NULL
+)"""
+
+MONTHLY_ACTIVITY_TREND = f"""WITH {_MONTHS},
+entities AS (
+  SELECT 'merchant' AS object_type, merchant_id AS object_id, * FROM months
+  UNION ALL SELECT 'user', user_id, * FROM months WHERE user_id IS NOT NULL
+),
+grid AS (
+  SELECT object_type, object_id,
+         CAST(unnest(range(min(month), (SELECT max(month) FROM months) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM entities GROUP BY object_type, object_id
+),
+filled AS (
+  SELECT g.object_type, g.object_id, g.month, count(e.month) AS tx_count,
+         CAST(coalesce(sum(e.amount) FILTER (WHERE e.status = 'approved'), 0) AS DOUBLE) AS turnover,
+         avg(e.is_night) AS night_tx_share,
+         avg(CASE WHEN e.month IS NULL THEN NULL WHEN e.status = 'declined' THEN 1 ELSE 0 END) AS declined_share
+  FROM grid g LEFT JOIN entities e USING (object_type, object_id, month) GROUP BY ALL
+),
+history AS (
+  SELECT *, avg(turnover) OVER earlier AS history_avg_turnover, avg(tx_count) OVER earlier AS history_avg_tx_count
+  FROM filled
+  WINDOW earlier AS (PARTITION BY object_type, object_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT *, CASE WHEN history_avg_turnover > 0 THEN turnover / history_avg_turnover ELSE 0 END AS turnover_history_ratio,
+       CASE WHEN history_avg_tx_count > 0 THEN tx_count / history_avg_tx_count ELSE 0 END AS tx_count_history_ratio
+FROM history"""
+
+MERCHANT_COHORTS = f"""WITH {_MONTHS},
+cohorts AS (SELECT merchant_id, CAST(date_trunc('month', registration_date) AS DATE) AS cohort_month FROM merchants),
+span AS (SELECT CAST(unnest(range(min(month), max(month) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS activity_month FROM months),
+grid AS (
+  SELECT cohort_month, activity_month, count(*) AS cohort_merchants
+  FROM cohorts JOIN span ON activity_month >= cohort_month GROUP BY ALL
+),
+active AS (SELECT c.cohort_month, m.* FROM months m JOIN cohorts c USING (merchant_id))
+SELECT g.cohort_month, g.activity_month,
+       CAST(date_diff('month', g.cohort_month, g.activity_month) AS INTEGER) AS age_months,
+       g.cohort_merchants, count(DISTINCT a.merchant_id) AS active_merchants,
+       count(DISTINCT a.merchant_id) / g.cohort_merchants AS active_share,
+       CAST(coalesce(sum(a.amount) FILTER (WHERE a.status = 'approved'), 0) AS DOUBLE) AS turnover,
+       avg(a.is_night) AS night_tx_share,
+       avg(CASE WHEN a.month IS NULL THEN NULL WHEN a.status = 'declined' THEN 1 ELSE 0 END) AS declined_share
+FROM grid g LEFT JOIN active a ON a.cohort_month = g.cohort_month AND a.month = g.activity_month
+GROUP BY g.cohort_month, g.activity_month, g.cohort_merchants"""
+
+
+def _anomaly(object_type: str, table: str, key: str, metrics: tuple[str, ...]) -> str:
+    """Mean standardised metric of every scored entity, and its place."""
+    z = " + ".join(
+        f"CASE WHEN min(coalesce({m}, 0)) OVER () = max(coalesce({m}, 0)) OVER () THEN 0"
+        f" ELSE (coalesce({m}, 0) - avg(coalesce({m}, 0)) OVER ()) / stddev_pop(coalesce({m}, 0)) OVER () END"
+        for m in metrics
+    )
+    return f"""SELECT '{object_type}' AS object_type, 'anomaly' AS method, object_id, score,
+  row_number() OVER (ORDER BY score DESC, object_id) AS rank
+FROM (SELECT {key} AS object_id, round(({z}) / {len(metrics)}, 6) AS score FROM {table})"""
+
+
+SCORE_METHOD_EVALUATION = _with(*BOTH) + f""",
+methods AS (
+  SELECT 'merchant' AS object_type, 'rule' AS method, merchant_id AS object_id, risk_score AS score, queue_rank AS rank FROM ms
+  UNION ALL SELECT 'user', 'rule', user_id, risk_score, queue_rank FROM us
+  UNION ALL {_anomaly("merchant", "ms", "merchant_id", ("turnover_peer_ratio", "avg_ticket_peer_ratio", "tx_count_peer_ratio", "night_tx_share", "declined_share"))}
+  UNION ALL {_anomaly("user", "us", "user_id", ("total_amount_peer_ratio", "tx_count_peer_ratio", "max_daily_tx_count", "night_tx_share", "distinct_merchants", "declined_share"))}
+),
+labels AS (SELECT DISTINCT object_type, object_id FROM injected_cases),
+found AS (
+  SELECT object_type, method, object_id, rank, score,
+         row_number() OVER (PARTITION BY object_type, method ORDER BY rank) AS found
+  FROM methods JOIN labels USING (object_type, object_id)
+)
+SELECT *, found / rank AS precision, found / (SELECT count(*) FROM labels l WHERE l.object_type = f.object_type) AS recall
+FROM found f"""
+
 BY_JOB: dict[str, str] = {
+    "burst_alert_stream": BURST_ALERTS,
+    "monthly_activity_trend": MONTHLY_ACTIVITY_TREND,
+    "merchant_cohorts": MERCHANT_COHORTS,
+    "score_method_evaluation": SCORE_METHOD_EVALUATION,
     "anchor_date": ANCHOR_DATE,
     "lookback_filter": LOOKBACK_FILTER,
     "night_flag": NIGHT_FLAG,

@@ -15,6 +15,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +67,16 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str
     return check_schema(spark.read.parquet(path), declared, name)
 
 
+def read_or_empty(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """A stored Parquet table, or no rows when nothing has been written to ``path`` yet."""
+    try:
+        return spark.read.schema(declared).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], declared)
+
+
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -125,6 +136,13 @@ class TableStore:
                 return version.toString()
         raise FileNotFoundError(f"no complete version of {name} under {self.root}")
 
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether a complete version of the table exists."""
+        try:
+            return bool(self.newest(spark, name))
+        except FileNotFoundError:
+            return False
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         writer, version = df.write, self.new_version(name)
         if partition_by:

@@ -7,12 +7,11 @@ off: no file is read twice and none is skipped.
 * ``ingest_payments`` appends every row to a stored table partitioned by
   calendar date. The file sink commits each micro-batch in its own log, so a
   batch replayed after a failure is not written twice.
-* ``update_daily_turnover`` keeps approved turnover per date. Each micro-batch
-  is reduced to one partial sum per date (at most one row per date it
-  touches) and written under its batch id, replacing any earlier attempt of
-  the same batch; the totals are the sum of the partials. Late and stale rows
-  simply add to their own date whenever they arrive, so nothing is dropped for
-  lateness and no watermark is needed.
+* ``update_daily_turnover`` keeps one total of approved turnover per date. Each
+  micro-batch writes a new version of that small table: the totals before it plus
+  its own sums, marked with its batch id, so a batch replayed after a failure is
+  recognised. Late and stale rows simply add to their own date whenever they
+  arrive, so nothing is dropped for lateness and no watermark is needed.
 """
 
 from __future__ import annotations
@@ -24,10 +23,11 @@ from pyspark.sql import types as T
 
 from peerscore.functions import columns as C
 from peerscore.sources import schemas
-from peerscore.sources.tables import check_schema
+from peerscore.sources.payment_store import STORED_PAYMENTS
+from peerscore.sources.tables import TableStore, check_schema
 
-STORED_PAYMENTS = T.StructType([*schemas.PAYMENTS.fields, T.StructField("tx_date", T.DateType())])
-PARTIALS = T.StructType(
+TOTALS = "totals"
+DAILY_TOTALS = T.StructType(
     [
         T.StructField("tx_date", T.DateType()),
         T.StructField("turnover", T.DecimalType(38, 2)),
@@ -77,24 +77,36 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(STORED_PAYMENTS).parquet(table)
 
 
-def _write_partials(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _add_to_totals(table: str):
+    store = TableStore(table)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = _stored_totals(batch.sparkSession, store)
+        if totals.where(F.col("batch_id") >= batch_id).count():
+            return  # replayed after its totals were stored
         approved = batch.where(C.is_status(C.APPROVED) & F.col("tx_timestamp").isNotNull())
-        partial = approved.groupBy(F.to_date("tx_timestamp").alias("tx_date")).agg(
-            F.sum("amount").cast("decimal(38,2)").alias("turnover")
-        )
-        partial.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+        amounts = approved.select(F.to_date("tx_timestamp").alias("tx_date"), F.col("amount").alias("turnover"))
+        both = totals.select("tx_date", "turnover").unionByName(amounts)
+        summed = both.groupBy("tx_date").agg(F.sum("turnover").cast("decimal(38,2)").alias("turnover"))
+        store.write(summed.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("long")), TOTALS)
+
+    return add
+
 
-    return write
+def _stored_totals(spark: SparkSession, store: TableStore) -> DataFrame:
+    return store.read(spark, TOTALS) if store.has(spark, TOTALS) else spark.createDataFrame([], DAILY_TOTALS)
 
 
 def update_daily_turnover(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Fold payments files not yet seen into the per-date partial turnover table, then stop."""
+    """Add payments files not yet seen to the stored per-date totals, then stop.
+
+    ``table`` and ``checkpoint`` belong together: a new checkpoint needs a new table.
+    """
     query = (
         payment_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(_write_partials(table))
+        .writeStream.foreachBatch(_add_to_totals(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -103,16 +115,6 @@ def update_daily_turnover(
 
 
 def read_daily_turnover(spark: SparkSession, table: str) -> DataFrame:
-    """Current approved turnover per date: the sum of all committed partials.
-
-    Before the first micro-batch there are no partials yet, and the result is empty.
-    """
-    try:
-        partials = spark.read.schema(PARTIALS).parquet(table)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        partials = spark.createDataFrame([], PARTIALS)
-    return partials.groupBy("tx_date").agg(
-        F.coalesce(F.sum("turnover"), F.lit(0)).cast("double").alias("turnover")
-    )
+    """Current approved turnover per date; empty before the first micro-batch."""
+    turnover = F.coalesce("turnover", F.lit(0)).cast("double").alias("turnover")
+    return _stored_totals(spark, TableStore(table)).select("tx_date", turnover)
