@@ -97,7 +97,7 @@ class Aligner:
         self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
         self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
         self.b_size = np.array([len(t) for t in self.b_bytes])
-        self.table = WordTable(self.align, limit=100_000)
+        self.table = WordTable(self.align, limit=60_000)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -185,7 +185,28 @@ PIECE_COLUMNS = (
 Aligned = tuple[str, bytes, int, int]
 
 
-def _aligned_rows(ids: pa.Array, found: list[Aligned | None]) -> pa.RecordBatch:
+class PairCode(NamedTuple):
+    """Linked pairs as single numbers, ``a * pieces + b``, in as few bytes as both vocabularies allow."""
+
+    pieces: int
+    kind: str
+
+    @classmethod
+    def of(cls, tokenizer_json: str, piece_model: bytes) -> PairCode:
+        pieces = SentencePieceProcessor(model_proto=piece_model).get_piece_size()
+        spec = json.loads(tokenizer_json)
+        largest = max([*spec["model"]["vocab"].values(), *[t["id"] for t in spec["added_tokens"]]])
+        return cls(pieces, "<u4" if (largest + 1) * pieces <= 2**32 else "<u8")
+
+    def packed(self, links: bytes) -> bytes:
+        a, b = np.frombuffer(links, "<u4").reshape(-1, 2).T
+        return (a.astype(np.uint64) * np.uint64(self.pieces) + b).astype(self.kind).tobytes()
+
+    def flat(self, links: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(links), self.kind)
+
+
+def _aligned_rows(ids: pa.Array, found: list[Aligned | None], code: PairCode) -> pa.RecordBatch:
     """Rows of ALIGNED from (groups, links, n_a, n_b); None where there are no tokens."""
     groups, links, n_a, n_b = zip(*[x or ("", b"", 0, 0) for x in found], strict=True)
     digests = [hashlib.sha256(g[:-1].encode()).hexdigest() if g else "" for g in groups]
@@ -193,7 +214,7 @@ def _aligned_rows(ids: pa.Array, found: list[Aligned | None]) -> pa.RecordBatch:
         "id": ids,
         "n_a": pa.array(n_a, pa.int64()),
         "n_b": pa.array(n_b, pa.int64()),
-        "links": pa.array(links, pa.binary()),
+        "links": pa.array(list(map(code.packed, links)), pa.binary()),
         "groups_sha256": pa.array(digests, pa.string()),
     }
     return pa.RecordBatch.from_pydict(columns)
@@ -207,7 +228,7 @@ def _whole(values: list[tuple]) -> Aligned | None:
     return "".join(groups), b"".join(links), sum(n_a), sum(n_b)
 
 
-def _align_texts(rows: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+def _align_texts(rows: DataFrame, tokenizer_json: str, piece_model: bytes, code: PairCode) -> DataFrame:
     """Align every text of (id, text) within one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,12 +238,14 @@ def _align_texts(rows: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
                 part = batch.slice(k, 200)
                 texts = part.column(1).to_pylist()
                 found = map(_whole, own.table.look_up(texts))
-                yield _aligned_rows(part.column(0), [x if t else None for t, x in zip(texts, found, strict=True)])
+                yield _aligned_rows(part.column(0), [x if t else None for t, x in zip(texts, found, strict=True)], code)
 
     return rows.mapInArrow(run, ALIGNED)
 
 
-def _align_ranges(rows: DataFrame, tokenizer_json: str, piece_model: bytes, range_chars: int) -> DataFrame:
+def _align_ranges(
+    rows: DataFrame, tokenizer_json: str, piece_model: bytes, code: PairCode, range_chars: int
+) -> DataFrame:
     """Align the long texts of (id, text) by ranges, each of which may go to another task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +288,7 @@ def _align_ranges(rows: DataFrame, tokenizer_json: str, piece_model: bytes, rang
             for row in batch.to_pylist():
                 groups, links = f"{row['prefix']};{row['groups']}", link(row["prefix"]) + row["links"]
                 found = None if row["lossy"] else (groups, links, row["n_a"], row["n_b"])
-                yield _aligned_rows(pa.array([row["id"]], pa.int64()), [found])
+                yield _aligned_rows(pa.array([row["id"]], pa.int64()), [found], code)
 
     parts = materialize(rows.mapInArrow(cut, "row_id long, id long, place long, text string"))
     last = parts.agg(F.max("place")).first()[0] or 0
@@ -277,21 +300,20 @@ def _align_ranges(rows: DataFrame, tokenizer_json: str, piece_model: bytes, rang
     return tree.mapInArrow(close, ALIGNED)
 
 
-def _pair_counts(aligned: DataFrame) -> DataFrame:
+def _pair_counts(aligned: DataFrame, code: PairCode) -> DataFrame:
     """(pair, n, best) of every linked pair: how many links hold it, and whether its B id has no more frequent pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        pairs, counts = np.empty(0, code.kind), np.empty(0, np.int64)
         for batch in batches:
-            for k in range(0, len(batch), 1_000):
-                flat = np.frombuffer(b"".join(batch.column(0).slice(k, 1_000).to_pylist()), "<u8")
-                new, n = np.unique(flat, return_counts=True)
+            for k in range(0, len(batch), 500):
+                new, n = np.unique(code.flat(batch.column(0).slice(k, 500).to_pylist()), return_counts=True)
                 pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs.view(np.int64)), "n": pa.array(counts)})
+        yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs.astype(np.int64)), "n": pa.array(counts)})
 
     counted = aligned.select("links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    of_b = Window.partitionBy(F.shiftright("pair", 32))
+    of_b = Window.partitionBy(F.col("pair") % code.pieces)
     return counted.select("pair", "n", (F.col("n") == F.max("n").over(of_b)).alias("best"))
 
 
@@ -319,23 +341,25 @@ def align_documents(
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), text.alias("text"))
     is_long = F.length("text") > range_chars
-    aligned = _align_texts(rows.where(~is_long), tokenizer_json, piece_model).unionByName(
-        _align_ranges(rows.where(is_long), tokenizer_json, piece_model, range_chars)
+    code = PairCode.of(tokenizer_json, piece_model)
+    aligned = _align_texts(rows.where(~is_long), tokenizer_json, piece_model, code).unionByName(
+        _align_ranges(rows.where(is_long), tokenizer_json, piece_model, code, range_chars)
     )
     aligned = materialize(aligned)
 
     # At most as many rows as the vocabularies have bytes.
-    table = _pair_counts(aligned).orderBy("pair").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in table.columns))
+    table = _pair_counts(aligned, code).orderBy("pair").toArrow()
+    pairs, *values = (c.to_numpy() for c in table.columns)
+    known = docs.sparkSession.sparkContext.broadcast((pairs.astype(code.kind), *values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts, best = known.value
+        pairs, counts, best = known.value  # as few bytes as the links, so that they compare without a copy
         for batch in batches:
-            for k in range(0, len(batch), 1_000):
-                part = batch.slice(k, 1_000)
+            for k in range(0, len(batch), 500):
+                part = batch.slice(k, 500)
                 links = part.column(3).to_pylist()
-                ends = np.cumsum([0, *[len(x) // 8 for x in links]])
-                at = np.searchsorted(pairs, np.frombuffer(b"".join(links), "<i8"))
+                ends = np.cumsum([0, *map(len, links)]) // np.dtype(code.kind).itemsize
+                at = np.searchsorted(pairs, code.flat(links))
                 sums = [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends]) for x in (best, counts)]
                 n_links = pa.array(np.diff(ends), pa.int64())
                 columns = [*part.columns[:3], n_links, n_links, *map(pa.array, sums), part.column(4)]
