@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscore.operators import (
+    change_points,
     devices,
     enrich,
     evaluate,
@@ -401,6 +402,12 @@ def monthly_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_activity_trend(RawTables.load(spark, data_dir).payments)
 
 
+def turnover_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a merchant's daily turnover moved to a new level."""
+    run = ReviewRun(spark, data_dir)
+    return change_points.turnover_change_points(run.tables.payments, run.anchor)
+
+
 def merchant_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants by month of registration: how many stay active and what they turn over as they age."""
     t = RawTables.load(spark, data_dir)
