@@ -29,7 +29,7 @@ from peerscore.llm import (
     toxicity,
 )
 from peerscore.llm.labelled import crc32_fold
-from peerscore.operators.positions import checkpoint_folder
+from peerscore.operators.positions import checkpoint_folder, materialize
 from peerscore.sources.tables import input_path
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
@@ -79,8 +79,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; ``held_out`` marks those the classifier never learns from."""
     docs = documents(spark, data_dir)
     held_out = F.coalesce(crc32_fold(F.col("doc_id"), 4) == 2, F.lit(False))
-    model = quality.fit_on_labels(docs, labels(spark, data_dir).where(~held_out), docs.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality.scores(model, F.col("text")).alias("score"))
+    formed = materialize(quality.with_features(docs.select("doc_id", "text")).select("doc_id", "form"))
+    model = quality.fit_on_labels(docs, labels(spark, data_dir).where(~held_out), formed.where(~held_out))
+    scored = formed.select("doc_id", held_out.alias("held_out"), quality.scores(model, F.col("form")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 

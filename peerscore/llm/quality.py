@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from peerscore.llm.labelled import sample_texts
 from peerscore.llm.text_signals import signals
 
+# Steps into which the features of unlabelled texts are rounded, and most combinations that the fit takes.
+BINS = 50
+MAX_COMBINATIONS = 50_000
+
 
 def features(text: str | None) -> np.ndarray:
     """Shares between 0 and 1 that describe a text's form; square roots make small shares count."""
@@ -56,23 +60,27 @@ class QualityClassifier:
 
 
 def fit(
-    good: list[str],
-    unlabelled: list[str],
+    p: np.ndarray,
+    u: np.ndarray,
+    n: np.ndarray,
     prior: float,
     steps: int = 3_000,
     rate: float = 0.1,
     penalty: float = 1e-4,
 ) -> QualityClassifier:
-    """Minimise the non-negative unbiased risk. ``prior`` is the share of good texts in ``unlabelled``.
+    """Minimise the non-negative unbiased risk.
 
-    Without texts of both kinds nothing can be learned, and every score is ``prior``.
+    ``p`` has a row of features for each good text, ``u`` one for each combination
+    found among unlabelled texts, and ``n`` how many texts have it. ``prior`` is the
+    share of good texts among the unlabelled ones. Without texts of both kinds
+    nothing can be learned, and every score is ``prior``.
     """
     prior = min(max(prior, 0.01), 0.99)
     start = float(np.log(prior / (1 - prior)))
     n_features = len(features(""))
-    if not good or not unlabelled:
+    if not len(p) or not len(u):
         return QualityClassifier(np.zeros(n_features), start)
-    p, u = np.array([features(t) for t in good]), np.array([features(t) for t in unlabelled])
+    share = n / n.sum()
     learned, moment, square = np.append(np.zeros(n_features), start), 0.0, 0.0
     p, u = (np.column_stack([x, np.ones(len(x))]) for x in (p, u))
     shrink = np.append(np.full(n_features, penalty), 0.0)
@@ -80,8 +88,8 @@ def fit(
         at_p, at_u = p @ learned, u @ learned
         chance_p, chance_u = (1 / (1 + np.exp(-np.clip(x, -500, 500))) for x in (at_p, at_u))
         # Logistic loss of calling a text bad is log(1 + exp(x)), with slope chance(x).
-        bad_risk = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
-        bad_slope = chance_u @ u / len(u) - prior * (chance_p @ p) / len(p)
+        bad_risk = np.logaddexp(0, at_u) @ share - prior * np.logaddexp(0, at_p).mean()
+        bad_slope = (chance_u * share) @ u - prior * (chance_p @ p) / len(p)
         good_slope = prior * ((chance_p - 1) @ p) / len(p)
         slope = good_slope + bad_slope + shrink * learned if bad_risk >= 0 else -bad_slope
         moment, square = 0.9 * moment + 0.1 * slope, 0.999 * square + 0.001 * slope**2
@@ -89,29 +97,50 @@ def fit(
     return QualityClassifier(learned[:-1], float(learned[-1]))
 
 
+def with_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the column ``form``, the features of each text; a null text has those of an empty one."""
+
+    @F.arrow_udf("array<double>")
+    def form(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([features(t.as_py()) for t in batch], pa.list_(pa.float64()))
+
+    return docs.withColumn("form", form(F.col(text_col)))
+
+
+def combinations(unlabelled: DataFrame, bins: int = BINS, most: int = MAX_COMBINATIONS) -> tuple[np.ndarray, np.ndarray]:
+    """The rounded features of all rows with a ``form``, each combination once, and how many rows have it.
+
+    Rounding gets coarser until there are at most ``most`` combinations; every row counts.
+    """
+    while True:
+        rounded = F.transform("form", lambda x: F.round(x * bins).cast("int")).alias("steps")
+        counted = unlabelled.select(rounded).groupBy("steps").count()
+        rows = counted.limit(most + 1).collect()
+        if len(rows) <= most or bins == 1:
+            found = np.array([r["steps"] for r in rows], float).reshape(len(rows), -1)
+            return found / bins, np.array([r["count"] for r in rows], float)
+        bins = max(1, bins // 2)
+
+
 def fit_on_labels(
     docs: DataFrame, labels: DataFrame, unlabelled: DataFrame, sample_rows: int = 4_000, seed: int = 42
 ) -> QualityClassifier:
-    """Fit on at most ``sample_rows`` good texts and as many of ``unlabelled`` (a table with ``doc_id``).
+    """Fit on at most ``sample_rows`` good texts and on all of ``unlabelled`` (see ``with_features``).
 
     The class prior is the share of good texts among the labelled ones, which are
-    taken to be a fair sample. Labels that are neither 0 nor 1 are ignored.
+    taken to be a fair sample. Labels that are neither 0 nor 1 are ignored. A
+    document that comes twice counts twice; without labels or documents every
+    score is the prior.
     """
     share = labels.where("quality IN (0, 1)").agg(F.avg("quality")).first()[0]
     good = sample_texts(docs, labels.where("quality = 1").select("doc_id"), sample_rows, seed)
-    other = sample_texts(docs, unlabelled.select("doc_id"), sample_rows, seed)
-    return fit(good, other, 0.5 if share is None else share)
-
+    return fit(np.array([features(t) for t in good]), *combinations(unlabelled), 0.5 if share is None else share)
 
-def scores(model: QualityClassifier, text: Column) -> Column:
-    """Quality score between 0 and 1 of a text column; a null text is scored as an empty one."""
-
-    weights, bias = model.weights, model.bias
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = QualityClassifier(weights, bias)
-        for batch in batches:
-            yield pa.array([own.score(t.as_py()) for t in batch], pa.float64())
 
-    return score(text)
+def scores(model: QualityClassifier, form: Column) -> Column:
+    """Quality score between 0 and 1 from the column that ``with_features`` adds."""
+    total = F.lit(model.bias)
+    for i, weight in enumerate(model.weights.tolist()):
+        total = total + F.lit(weight) * form[i]
+    return 1 / (1 + F.exp(-total))

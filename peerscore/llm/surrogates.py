@@ -71,7 +71,7 @@ PATTERN = "|".join(
         r"(?=[\p{Alnum}+/_]{24})(?=[a-z0-9+/_]*+[A-Z])(?=[A-Z0-9+/_]*+[a-z])(?=[A-Za-z+/_]*+[0-9])[\p{Alnum}+/_]{24,}+=*+",
     ]
 )
-# Set around each entity while a text is cut up; no text holds these by chance.
+# Set around each entity while a text is cut up; a text that holds them already loses them first.
 MARK, FIELD = "\x01entity-5f0c93d1\x01", "\x02field-5f0c93d1\x02"
 # Syllables of invented names, and the letters that write them in Cyrillic.
 SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "du"]
@@ -249,7 +249,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     other columns travel inside ``row`` untouched, so their names cannot clash; an
     empty table gives an empty result.
     """
-    text = F.col(f"row.`{text_col}`")
+    given = F.col(f"row.`{text_col}`")
+    marks = [F.replace(given, F.lit(MARK), F.lit("")), F.lit(FIELD), F.lit("")]
+    text = F.when(given.contains(MARK) | given.contains(FIELD), F.replace(*marks)).otherwise(given)
     male, female, other = name_patterns(F.col("found"))
     # The same pattern for all texts without names, so it is compiled once for them.
     own = F.concat(F.lit(f"{START}(?:{PATTERN}|("), male, F.lit(")|("), female, F.lit(")|("), other, F.lit("))"))
