@@ -28,11 +28,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    classes = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    # Rows without an id belong to no class by name and stay.
-    dropped = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate class: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by id and text together, so documents that share an id, or
+    have none, are judged each for itself. Rows equal in both count as one and
+    stay or go together.
+    """
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("row_key"), "doc_id", "text")
+    classes = simhash.near_duplicates(keyed, shingle_words=4, max_bits=4, id_col="row_key")
+    classes = classes.select("row_key", "component_id").distinct()
+    members = keyed.select("row_key", "doc_id").distinct().join(classes, "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = members.groupBy("component_id").agg(first.alias("kept"))
+    dropped = members.join(kept, "component_id").where("row_key != kept").select("row_key")
+    return docs.withColumn("row_key", key).join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
