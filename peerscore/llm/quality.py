@@ -118,7 +118,7 @@ def combinations(unlabelled: DataFrame, bins: int = BINS, most: int = MAX_COMBIN
         counted = unlabelled.select(rounded).groupBy("steps").count()
         rows = counted.limit(most + 1).collect()
         if len(rows) <= most or bins == 1:
-            found = np.array([r["steps"] for r in rows], float).reshape(len(rows), -1)
+            found = np.array([r["steps"] for r in rows], float)
             return found / bins, np.array([r["count"] for r in rows], float)
         bins = max(1, bins // 2)
 
