@@ -19,13 +19,16 @@ from peerscore.operators import (
     evaluate,
     explore,
     inject,
+    linked_risk,
     peers,
     profiles,
+    reach,
     reports,
     scoring,
+    travel,
     trends,
 )
-from peerscore.plans import backtest, nightly, outputs
+from peerscore.plans import backtest, intake, nightly, outputs
 from peerscore.plans.run import QUEUE_HEAD, ReviewRun
 from peerscore.sources import csv_io, schemas
 from peerscore.sources.tables import RawTables, default_store
@@ -422,6 +425,31 @@ def score_method_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.unionByName(users)
 
 
+def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered payment once, accepted or with its faulty columns; both kinds are stored as tables."""
+    return intake.payment_quarantine(RawTables.load(spark, data_dir), default_store(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-present payments whose user also paid in another city within an hour."""
+    t = RawTables.load(spark, data_dir)
+    return travel.impossible_travel(t.payments, t.merchants, minutes=60)
+
+
+def merchant_reach_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and different users of each merchant in the lookback of every date, from stored daily summaries."""
+    t = RawTables.load(spark, data_dir)
+    path = default_store(spark, data_dir).new_version("daily_reach")
+    reach.add_daily_reach(t.payments, t.users, t.merchants, path)
+    return reach.reach_history(reach.stored_reach(spark, path))
+
+
+def linked_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merchant's and user's risk score, and that score spread along payments to its partners."""
+    run = ReviewRun(spark, data_dir, share_activity=True)
+    return linked_risk.linked_risk_scores(run.activity, run.merchant_scored(), run.user_scored())
+
+
 # --- Planting anomalies for back-tests ------------------------------------------
 
 

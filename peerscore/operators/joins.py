@@ -97,11 +97,13 @@ def join_unique(
     keys: list[str],
     salts: dict[str, int] | None = None,
     null_safe: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``big`` with ``unique`` (at most one row per key), salting hot keys.
+    """Join of ``big`` with ``unique`` (at most one row per key), salting hot keys.
 
     Returns every column of ``big`` followed by the non-key columns of ``unique``.
     With ``null_safe`` a null key matches a null key (nulls form a group).
+    ``how`` is "inner" or "left".
     """
     extra = [c for c in unique.columns if c not in keys]
     if salts:
@@ -112,7 +114,15 @@ def join_unique(
         cond = _condition("l", "r", keys, null_safe) & (F.col("l._salt") == F.col("r._salt"))
     else:
         cond = _condition("l", "r", keys, null_safe)
-    joined = big.alias("l").join(unique.alias("r"), cond, "inner")
+    joined = big.alias("l").join(unique.alias("r"), cond, how)
     return joined.select(
         *[F.col(f"l.{c}") for c in big.columns if c != "_salt"], *[F.col(f"r.{c}") for c in extra]
     )
+
+
+def look_up(rows: DataFrame, unique: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table that is unique on ``key``: broadcast when small, else with hot keys salted."""
+    if small_enough(unique):
+        return join_unique(rows, F.broadcast(unique), [key], how=how)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return join_unique(rows, unique, [key], salt_counts(counts, [key], "n"), how=how)

@@ -680,7 +680,33 @@ found AS (
 SELECT *, found / rank AS precision, found / (SELECT count(*) FROM labels l WHERE l.object_type = f.object_type) AS recall
 FROM found f"""
 
+PAYMENT_QUARANTINE = """WITH once AS (SELECT *, count(*) AS copies FROM payments GROUP BY ALL),
+checked AS (
+  SELECT *, nullif(concat_ws(', ',
+    CASE WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM users) THEN 'user_id' END,
+    CASE WHEN merchant_id NOT IN (SELECT merchant_id FROM merchants) THEN 'merchant_id' END,
+    CASE WHEN tx_timestamp IS NULL THEN 'tx_timestamp' END,
+    CASE WHEN amount IS NULL OR amount <= 0 THEN 'amount' END,
+    CASE WHEN status IS NULL THEN 'status' END), '') AS problems
+  FROM once
+)
+SELECT tx_id, CAST(tx_timestamp AS DATE) AS tx_date, copies, problems IS NULL AS accepted, problems FROM checked"""
+
+IMPOSSIBLE_TRAVEL = """WITH visits AS (
+  SELECT DISTINCT tx_id, user_id, tx_timestamp, m.city
+  FROM payments p JOIN merchants m USING (merchant_id)
+  WHERE channel = 'card_present' AND user_id IS NOT NULL AND tx_timestamp IS NOT NULL AND m.city IS NOT NULL
+)
+SELECT v.tx_id, v.user_id, CAST(v.tx_timestamp AS TIMESTAMP) AS tx_timestamp, v.city,
+       count(DISTINCT o.city) AS other_cities,
+       min(abs(epoch_us(v.tx_timestamp) - epoch_us(o.tx_timestamp))) / 1000000 AS nearest_seconds
+FROM visits v JOIN visits o ON v.user_id = o.user_id AND v.city <> o.city
+  AND o.tx_timestamp BETWEEN v.tx_timestamp - INTERVAL 60 MINUTE AND v.tx_timestamp + INTERVAL 60 MINUTE
+GROUP BY ALL"""
+
 BY_JOB: dict[str, str] = {
+    "payment_quarantine": PAYMENT_QUARANTINE,
+    "impossible_travel": IMPOSSIBLE_TRAVEL,
     "burst_alert_stream": BURST_ALERTS,
     "monthly_activity_trend": MONTHLY_ACTIVITY_TREND,
     "merchant_cohorts": MERCHANT_COHORTS,
