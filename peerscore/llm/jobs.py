@@ -23,8 +23,8 @@ from peerscore.llm import (
     quality,
     repeated_passages,
     rule_votes,
+    shared_texts,
     simhash,
-    surrogates,
     token_files,
     toxicity,
 )
@@ -51,14 +51,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with its personal data replaced.
+    """Every document and every reviewer's note with its personal data replaced, and how much of each kind.
 
-    The key comes from the session setting ``peerscore.surrogate.key``; set a
-    secret one wherever results leave the team.
+    Both tables share their surrogates, so a person stays recognisable across them. The
+    key comes from the session setting ``peerscore.surrogate.key``; set a secret one
+    wherever results leave the team.
     """
     key = spark.conf.get("peerscore.surrogate.key", "peerscore")
-    clean = surrogates.replace_personal_data(documents(spark, data_dir).select("doc_id", "text"), key)
-    return clean.select(F.col("row.doc_id").alias("doc_id"), F.col("clean_text").alias("text"), "n_replaced")
+    notes = spark.read.parquet(input_path(data_dir, "case_notes"))
+    texts = documents(spark, data_dir).select(F.lit("documents").alias("source_table"), F.col("doc_id").alias("text_id"), "text")
+    texts = texts.union(notes.select(F.lit("case_notes"), "note_id", "note"))
+    clean = shared_texts.replace_contact_data(texts, key, ["source_table", "text_id"])
+    return clean.select("row.source_table", "row.text_id", F.col("clean_text").alias("text"), *shared_texts.COUNTS)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.NgramClassifier:

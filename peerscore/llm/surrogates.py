@@ -147,11 +147,11 @@ def named(fields: Column, kind: Column) -> Column:
     return F.struct(kind.alias("kind"), canonical.otherwise(mention).alias("canonical"), mention.alias("mention"))
 
 
-def surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
-    """Canonical surrogate of an entity: the draw number ``attempt`` of its keyed hash."""
+def surrogate(kind: Column, canonical: Column, attempt: Column, key: str, shape: Callable[..., Column] | None = None) -> Column:
+    """Canonical surrogate of an entity: the draw number ``attempt`` of its keyed hash, in the form ``shape`` gives it."""
     inner = F.sha2(F.concat_ws("|", F.lit(key), kind, canonical, attempt.cast("string")), 256)
     draw = F.sha2(F.concat(F.lit(key), inner), 256)
-    return computed_once(draw, lambda d: shaped(kind, canonical, attempt, d))
+    return computed_once(draw, lambda d: (shape or shaped)(kind, canonical, attempt, d))
 
 
 def shaped(kind: Column, canonical: Column, attempt: Column, draw: Column) -> Column:
@@ -221,7 +221,7 @@ def in_format_of(mention: Column, kind: Column, drawn: Column) -> Column:
     return written.when(capitals, F.upper(drawn)).otherwise(drawn)
 
 
-def redrawn(entities: DataFrame, key: str) -> DataFrame:
+def redrawn(entities: DataFrame, key: str, shape: Callable[..., Column] | None = None) -> DataFrame:
     """(kind, canonical, attempt) of the entities whose first surrogate clashes.
 
     ``entities`` holds every distinct (kind, canonical) once.
@@ -229,7 +229,7 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
     real = entities.select("kind", F.col("canonical").alias("drawn"))
     pending, taken, settled, attempt = entities, real, None, 0
     while True:
-        drawn = pending.withColumn("drawn", surrogate(F.col("kind"), F.col("canonical"), F.lit(attempt), key))
+        drawn = pending.withColumn("drawn", surrogate(F.col("kind"), F.col("canonical"), F.lit(attempt), key, shape))
         first = drawn.groupBy("kind", "drawn").agg(F.min("canonical").alias("canonical"))
         won = materialize(first.join(taken, ["kind", "drawn"], "left_anti"))
         rest = materialize(pending.join(won, ["kind", "canonical"], "left_anti"))
