@@ -10,7 +10,6 @@ date-partitioned payments table).
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,46 +84,19 @@ def _merchant_side(merchants: DataFrame) -> DataFrame:
     )
 
 
-def hot_ids(rows: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    """Salt counts of users and of merchants that hold more than a partition's share of rows.
-
-    Counted in one narrow pass over the two id columns, combined map-side;
-    each mapping has at most 2 x shuffle-partitions entries (see ``joins``).
-    """
-    spark = rows.sparkSession
-    pairs = rows.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
-                F.struct(F.lit("merchant").alias("kind"), F.col("merchant_id").alias("id")),
-            )
-        ).alias("p")
-    ).select("p.kind", "p.id")
-    counts = pairs.groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n"))
-    # Rows per kind (null ids included): one row each, joined as a broadcast.
-    totals = counts.groupBy("kind").agg(F.sum("n").alias("total"))
-    hot = (
-        counts.join(F.broadcast(totals), "kind")
-        .where(F.col("id").isNotNull() & (F.col("n") > F.col("total") * F.lit(joins.hot_share(spark))))
-        .collect()
-    )
-    parts = joins.partitions(spark)
-
-    def salts(kind: str) -> dict[str, int]:
-        return {r["id"]: max(2, math.ceil(r["n"] * parts / r["total"])) for r in hot if r["kind"] == kind}
-
-    return salts("user"), salts("merchant")
-
-
-def join_dimensions(rows: DataFrame, user_side: DataFrame, merchant_side: DataFrame) -> DataFrame:
+def join_dimensions(
+    rows: DataFrame, user_side: DataFrame, merchant_side: DataFrame, hot: list[dict[str, int]] | None = None
+) -> DataFrame:
     """Inner joins of rows to users and merchants (both unique on their ids).
 
     A dimension with a proven small row count is broadcast; a larger one is
-    joined with its hot ids salted, the hot ids coming from one narrow count
-    over the rows.
+    joined with its hot ids salted. ``hot`` holds the salts of users and of
+    merchants when they are known already; otherwise they are found in the rows.
     """
     small_users, small_merchants = joins.small_enough(user_side), joins.small_enough(merchant_side)
-    hot_users, hot_merchants = ({}, {}) if small_users and small_merchants else hot_ids(rows)
+    if hot is None:
+        hot = [{}, {}] if small_users and small_merchants else joins.hot_keys(rows, ["user_id", "merchant_id"])
+    hot_users, hot_merchants = hot
     out = (
         joins.broadcast_join(rows, user_side, ["user_id"])
         if small_users
@@ -203,16 +175,29 @@ def daily_pair_activity(
     the two joins then move narrow aggregated rows instead of raw payments.
     Unknown ids still drop out in the inner joins, exactly as row by row.
     """
-    recent = lookback_filter(payments, anchor, days)
-    approved = C.approved_amount()
-    daily = recent.groupBy("user_id", "merchant_id", F.to_date("tx_timestamp").alias("tx_date")).agg(
+    recent = lookback_filter(payments, anchor, days).where("user_id IS NOT NULL AND merchant_id IS NOT NULL")
+    rows = recent.select(
+        "user_id",
+        "merchant_id",
+        F.to_date("tx_timestamp").alias("tx_date"),
+        C.approved_amount().alias("approved"),
+        C.is_night().alias("night"),
+        F.when(C.is_status(C.DECLINED), 1).otherwise(0).alias("declined"),
+    )
+    hot = None
+    if not joins.small_enough(users):
+        hot = joins.hot_keys(recent, ["user_id", "merchant_id"])
+        if not hot[0]:
+            # One shuffle by user serves both the aggregate and the join to users.
+            rows = rows.repartition("user_id")
+    daily = rows.groupBy("user_id", "merchant_id", "tx_date").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.sum(approved).alias("approved_sum"),
-        F.count(approved).alias("approved_count"),
-        F.sum(C.is_night()).cast("long").alias("night_count"),
-        F.sum(F.when(C.is_status(C.DECLINED), 1).otherwise(0)).cast("long").alias("declined_count"),
+        F.sum("approved").alias("approved_sum"),
+        F.count("approved").alias("approved_count"),
+        F.sum("night").cast("long").alias("night_count"),
+        F.sum("declined").cast("long").alias("declined_count"),
     )
-    joined = join_dimensions(daily, _user_side(users), _merchant_side(merchants))
+    joined = join_dimensions(daily, _user_side(users), _merchant_side(merchants), hot)
     return joined.withColumn(
         "out_of_home_count",
         F.when(C.is_out_of_home("user_city", "merchant_city") == 1, F.col("tx_count"))

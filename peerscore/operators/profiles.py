@@ -8,7 +8,7 @@ counts and shares use rows of every status, money only approved rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,13 +25,12 @@ def merchant_profile(activity: DataFrame) -> DataFrame:
 
     Category and city depend on merchant_id alone, so they join the group
     key: that keeps the aggregate hash-based (a string max() would force
-    Spark to sort every row) and does not change the groups. The partial
-    aggregation combines a hot merchant's rows inside each task; the distinct
-    user count first shuffles on (merchant, user), which spreads that merchant
-    evenly.
+    Spark to sort every row) and does not change the groups. The
+    rows are first spread over (merchant, user), which divides a hot merchant evenly
+    and is all that the distinct user count needs; a merchant's partial sums then meet.
     """
     keys = ["merchant_id", F.col("category"), F.col("merchant_city").alias("city")]
-    return activity.groupBy(*keys).agg(
+    return activity.repartition("merchant_id", "user_id").groupBy(*keys).agg(
         F.sum("tx_count").cast("long").alias("tx_count"),
         F.coalesce(F.sum("approved_sum"), F.lit(0)).cast("decimal(38,2)").alias("turnover"),
         _mean_ticket().alias("avg_ticket"),
@@ -59,14 +58,29 @@ def user_daily_peaks(daily: DataFrame) -> DataFrame:
     )
 
 
-def user_profile(activity: DataFrame) -> DataFrame:
+def user_profile(activity: DataFrame, by_user: bool = False) -> DataFrame:
     """One row per active user, with daily peaks; total_amount stays decimal.
 
     Active days and peaks come from the per-day table, which leaves a single
     distinct count (merchants) in the main aggregate. Segment, city and risk
     profile depend on user_id alone and are grouping keys, which keeps the
-    aggregate hash-based.
+    aggregate hash-based. With ``by_user`` each user's rows are brought together
+    once and serve the daily peaks too; only for activity in which no user is hot.
     """
+    in_place = []
+    if by_user:
+        day = Window.partitionBy("user_id", "tx_date")
+        activity = activity.repartition("user_id").select(
+            "*",
+            F.sum("tx_count").over(day).cast("long").alias("daily_tx_count"),
+            F.coalesce(F.sum("approved_sum").over(day), F.lit(0)).cast("decimal(38,2)").alias("daily_amount"),
+            F.when(F.row_number().over(day.orderBy("merchant_id")) == 1, 1).alias("new_day"),
+        )
+        in_place = [
+            F.max("daily_tx_count").alias("max_daily_tx_count"),
+            F.max("daily_amount").alias("max_daily_amount"),
+            F.count("new_day").alias("active_days"),
+        ]
     keys = [
         "user_id",
         F.col("user_segment").alias("segment"),
@@ -81,9 +95,11 @@ def user_profile(activity: DataFrame) -> DataFrame:
         _share("night_count").alias("night_tx_share"),
         _share("out_of_home_count").alias("out_of_home_city_share"),
         _share("declined_count").alias("declined_share"),
+        *in_place,
     )
-    peaks = user_daily_peaks(user_daily_activity(activity))
-    return main.join(peaks, "user_id", "left").select(
+    if not by_user:
+        main = main.join(user_daily_peaks(user_daily_activity(activity)), "user_id", "left")
+    return main.select(
         "user_id",
         "segment",
         "city",

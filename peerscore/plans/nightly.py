@@ -24,7 +24,7 @@ RESULT = "nightly/review_update"
 
 def queue_on(tables: RawTables, activity: DataFrame, anchor: dt.date | None, spark: SparkSession, store: TableStore) -> DataFrame:
     """Both review queues as of one date, from activity that covers its lookback."""
-    run = ReviewRun(spark, "", store=store, tables=tables)
+    run = ReviewRun(spark, "", store=store, tables=tables, share_activity=True)
     kept = F.col("tx_date").between(enrich.window_start(anchor), anchor) if anchor else F.lit(False)
     run.reuse(anchor=anchor, activity=activity.where(kept))
     with ThreadPoolExecutor(2) as pool:

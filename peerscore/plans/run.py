@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.operators import enrich, evaluate, explore, positions, profiles, reports, scoring
+from peerscore.operators import enrich, evaluate, explore, joins, positions, profiles, reports, scoring
 from peerscore.plans import review
 from peerscore.sources import schemas
 from peerscore.sources.tables import RawTables, TableStore, default_store
@@ -67,7 +67,9 @@ class ReviewRun:
 
     @cached_property
     def user_profile(self) -> DataFrame:
-        return positions.materialize(profiles.user_profile(self.activity))
+        # Looking for hot users reads the activity once more, which is cheap only when it is stored.
+        by_user = self.share_activity and not joins.hot_keys(self.activity, ["user_id"])[0]
+        return positions.materialize(profiles.user_profile(self.activity, by_user))
 
     # Metrics and queues --------------------------------------------------
 

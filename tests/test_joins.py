@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from peerscore.operators import joins
+from peerscore.operators import enrich, joins, profiles
+from tests import builders
 
 
 def _rows(df):
@@ -54,3 +56,41 @@ def test_metric_jobs_agree_with_sql_when_every_join_is_salted(spark, data_root,
             assert compare.same(got, want), compare.diff(got, want)
     finally:
         spark.conf.unset("peerscore.output.dir")
+
+
+def test_hot_keys_are_those_above_a_partitions_share(spark):
+    rows = [("u1", f"m{i}") for i in range(300)] + [(None, "m1")] * 100 + [(f"u{i}", f"m{i}") for i in range(2, 602)]
+    frame = spark.createDataFrame(rows, "user_id string, merchant_id string")
+    counts = frame.groupBy("user_id").count().where("user_id IS NOT NULL")
+    users, merchants = joins.hot_keys(frame, ["user_id", "merchant_id"])
+    # 1000 rows over 8 partitions: a key is hot above 62.5 rows, and gets a salt for each 125.
+    assert users == {"u1": 3} and set(joins.salt_counts(counts, ["user_id"], "count")) == {"u1"}
+    assert set(merchants) == {"m1"}
+    assert joins.hot_keys(frame.limit(0), ["user_id"]) == [{}]
+
+
+def test_large_sides_move_payments_once_per_join_and_keep_profiles(spark, monkeypatch):
+    users = builders.users(spark, [(f"U{i}", "Rome" if i % 2 else None, "mass") for i in range(40)])
+    merchants = builders.merchants(spark, [(f"M{i}", "food", "Rome" if i % 3 else "Oslo") for i in range(15)])
+    rows = [
+        (f"T{i}", f"U{i * i % 43}", f"M{i % 16}", builders.ts(f"2024-03-{1 + i % 9:02d}"), i, "approved" if i % 4 else "declined")
+        for i in range(900)
+    ]
+    rows += [("X1", None, "M1", builders.ts("2024-03-01"), 5, "approved"), ("X2", "U1", None, builders.ts("2024-03-01"), 5, None)]
+    anchor, payments = dt.date(2024, 3, 9), builders.payments(spark, rows)
+    small = enrich.daily_pair_activity(payments, users, merchants, anchor)
+    want = sorted(map(str, profiles.user_profile(small).collect()))
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+    large = enrich.daily_pair_activity(payments, users, merchants, anchor)
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+    assert sorted(map(str, profiles.user_profile(large, by_user=True).collect())) == want
+    # The payments are dealt out by user once, for the sums of each day and the join alike.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = enrich.daily_pair_activity(payments, users, merchants, anchor)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning(user_id") == 2  # payments and users
