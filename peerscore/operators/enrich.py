@@ -84,19 +84,15 @@ def _merchant_side(merchants: DataFrame) -> DataFrame:
     )
 
 
-def join_dimensions(
-    rows: DataFrame, user_side: DataFrame, merchant_side: DataFrame, hot: list[dict[str, int]] | None = None
-) -> DataFrame:
+def join_dimensions(rows: DataFrame, user_side: DataFrame, merchant_side: DataFrame) -> DataFrame:
     """Inner joins of rows to users and merchants (both unique on their ids).
 
     A dimension with a proven small row count is broadcast; a larger one is
-    joined with its hot ids salted. ``hot`` holds the salts of users and of
-    merchants when they are known already; otherwise they are found in the rows.
+    joined with its hot ids salted.
     """
     small_users, small_merchants = joins.small_enough(user_side), joins.small_enough(merchant_side)
-    if hot is None:
-        hot = [{}, {}] if small_users and small_merchants else joins.hot_keys(rows, ["user_id", "merchant_id"])
-    hot_users, hot_merchants = hot
+    both_small = small_users and small_merchants
+    hot_users, hot_merchants = [{}, {}] if both_small else joins.hot_keys(rows, ["user_id", "merchant_id"])
     out = (
         joins.broadcast_join(rows, user_side, ["user_id"])
         if small_users
@@ -159,21 +155,27 @@ def enriched_transactions(
     )
 
 
+def hot_ids(payments: DataFrame, anchor: dt.date | None, days: int = LOOKBACK_DAYS) -> list[dict[str, int]]:
+    """Salts of hot users and of hot merchants in the lookback (see ``joins.hot_keys``)."""
+    return joins.hot_keys(lookback_filter(payments, anchor, days), ["user_id", "merchant_id"])
+
+
 def daily_pair_activity(
     payments: DataFrame,
     users: DataFrame,
     merchants: DataFrame,
     anchor: dt.date | None,
     days: int = LOOKBACK_DAYS,
+    hot: list[dict[str, int]] | None = None,
 ) -> DataFrame:
     """Lookback activity per (user, merchant, date), joined to both sides.
 
-    Both behaviour profiles only need sums and counts per user, merchant and
-    day, so payments are aggregated to that grain *before* the joins: the
-    shuffle on (user, merchant, date) spreads even a marketplace merchant with
-    a third of all payments evenly, map-side combining shrinks the rows, and
-    the two joins then move narrow aggregated rows instead of raw payments.
-    Unknown ids still drop out in the inner joins, exactly as row by row.
+    Both behaviour profiles only need sums and counts per user, merchant and day.
+    Payments are joined to merchants first and to users last. Unless a user is hot, a
+    user's rows then lie together, so that this aggregate, and any later one by user,
+    needs no shuffle of its own. What depends on the user or the merchant alone is a
+    grouping key, which keeps the aggregate hash-based. Payments with a null or
+    unknown id drop out in the inner joins. ``hot`` is the result of ``hot_ids``, if known.
     """
     recent = lookback_filter(payments, anchor, days).where("user_id IS NOT NULL AND merchant_id IS NOT NULL")
     rows = recent.select(
@@ -184,21 +186,31 @@ def daily_pair_activity(
         C.is_night().alias("night"),
         F.when(C.is_status(C.DECLINED), 1).otherwise(0).alias("declined"),
     )
-    hot = None
-    if not joins.small_enough(users):
-        hot = joins.hot_keys(recent, ["user_id", "merchant_id"])
-        if not hot[0]:
-            # One shuffle by user serves both the aggregate and the join to users.
-            rows = rows.repartition("user_id")
-    daily = rows.groupBy("user_id", "merchant_id", "tx_date").agg(
+    user_side, merchant_side = _user_side(users), _merchant_side(merchants)
+    hot_users, hot_merchants = hot or hot_ids(payments, anchor, days)
+    n_rows = payments.count()
+
+    def together(df: DataFrame) -> DataFrame:
+        return df if hot_users else joins.together(df, "user_id", n_rows)
+
+    if joins.small_enough(merchants):
+        placed = joins.broadcast_join(together(rows), merchant_side, ["merchant_id"])
+    else:
+        placed = together(joins.join_unique(rows, merchant_side, ["merchant_id"], hot_merchants))
+    joined = (
+        joins.broadcast_join(placed, user_side, ["user_id"])
+        if joins.small_enough(users)
+        else joins.join_unique(placed, user_side, ["user_id"], hot_users)
+    )
+    attributes = [c for side in (user_side, merchant_side) for c in side.columns[1:]]
+    daily = joined.groupBy("user_id", "merchant_id", "tx_date", *attributes).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum("approved").alias("approved_sum"),
         F.count("approved").alias("approved_count"),
         F.sum("night").cast("long").alias("night_count"),
         F.sum("declined").cast("long").alias("declined_count"),
     )
-    joined = join_dimensions(daily, _user_side(users), _merchant_side(merchants), hot)
-    return joined.withColumn(
+    return daily.withColumn(
         "out_of_home_count",
         F.when(C.is_out_of_home("user_city", "merchant_city") == 1, F.col("tx_count"))
         .otherwise(F.lit(0))

@@ -25,16 +25,19 @@ def merchant_profile(activity: DataFrame) -> DataFrame:
 
     Category and city depend on merchant_id alone, so they join the group
     key: that keeps the aggregate hash-based (a string max() would force
-    Spark to sort every row) and does not change the groups. The
-    rows are first spread over (merchant, user), which divides a hot merchant evenly
-    and is all that the distinct user count needs; a merchant's partial sums then meet.
+    Spark to sort every row) and does not change the groups. Rows are first
+    added up by user and merchant, which divides a hot merchant evenly and needs no
+    shuffle where a user's rows lie together. Each merchant's different users are
+    then its rows, and only its partial sums meet.
     """
     keys = ["merchant_id", F.col("category"), F.col("merchant_city").alias("city")]
-    return activity.repartition("merchant_id", "user_id").groupBy(*keys).agg(
+    added = ["tx_count", "approved_sum", "approved_count", "night_count", "out_of_home_count", "declined_count"]
+    by_pair = activity.groupBy("user_id", *keys).agg(*[F.sum(c).alias(c) for c in added])
+    return by_pair.groupBy("merchant_id", "category", "city").agg(
         F.sum("tx_count").cast("long").alias("tx_count"),
         F.coalesce(F.sum("approved_sum"), F.lit(0)).cast("decimal(38,2)").alias("turnover"),
         _mean_ticket().alias("avg_ticket"),
-        F.count_distinct("user_id").cast("long").alias("unique_users"),
+        F.count("user_id").cast("long").alias("unique_users"),
         _share("night_count").alias("night_tx_share"),
         _share("out_of_home_count").alias("out_of_home_city_share"),
         _share("declined_count").alias("declined_share"),
@@ -64,13 +67,13 @@ def user_profile(activity: DataFrame, by_user: bool = False) -> DataFrame:
     Active days and peaks come from the per-day table, which leaves a single
     distinct count (merchants) in the main aggregate. Segment, city and risk
     profile depend on user_id alone and are grouping keys, which keeps the
-    aggregate hash-based. With ``by_user`` each user's rows are brought together
-    once and serve the daily peaks too; only for activity in which no user is hot.
+    aggregate hash-based. With ``by_user`` the peaks are found among each user's rows,
+    without a second aggregate; only for activity in which no user is hot.
     """
     in_place = []
     if by_user:
         day = Window.partitionBy("user_id", "tx_date")
-        activity = activity.repartition("user_id").select(
+        activity = activity.select(
             "*",
             F.sum("tx_count").over(day).cast("long").alias("daily_tx_count"),
             F.coalesce(F.sum("approved_sum").over(day), F.lit(0)).cast("decimal(38,2)").alias("daily_amount"),
@@ -115,3 +118,13 @@ def user_profile(activity: DataFrame, by_user: bool = False) -> DataFrame:
         "max_daily_tx_count",
         "max_daily_amount",
     )
+
+
+def both_profiles(activity: DataFrame, by_user: bool) -> DataFrame:
+    """``merchant`` and ``user``: a row of either profile in one of them, the other one null.
+
+    One plan for both lets Spark shuffle the payments below them once.
+    """
+    merchants, users = merchant_profile(activity), user_profile(activity, by_user)
+    rows = merchants.select(F.struct("*").alias("merchant"))
+    return rows.unionByName(users.select(F.struct("*").alias("user")), allowMissingColumns=True)

@@ -27,6 +27,7 @@ def queue_on(tables: RawTables, activity: DataFrame, anchor: dt.date | None, spa
     run = ReviewRun(spark, "", store=store, tables=tables, share_activity=True)
     kept = F.col("tx_date").between(enrich.window_start(anchor), anchor) if anchor else F.lit(False)
     run.reuse(anchor=anchor, activity=activity.where(kept))
+    run.both_profiles.count()  # once, before both threads read it
     with ThreadPoolExecutor(2) as pool:
         merchants, users = pool.submit(lambda: run.merchant_scores), pool.submit(lambda: run.user_scores)
         return reports.queue_position(merchants.result(), users.result())

@@ -145,7 +145,7 @@ def risk_report_run(run: ReviewRun, parallel_branches: int = 4) -> DataFrame:
         put("amount_histogram", explore.amount_histogram(run.tables.payments))
 
     # Computed once here, before the branches start; both queue branches read it.
-    run.activity.count()
+    run.both_profiles.count()
     with ThreadPoolExecutor(max_workers=max(1, parallel_branches)) as pool:
         branches = [merchant_branch, user_branch, quality_branch, turnover_branch, amounts_branch]
         for done in [pool.submit(b) for b in branches]:

@@ -25,8 +25,8 @@ MONEY_DIGITS = 2
 SHARE_DIGITS = 4
 
 
-def activity(tables: RawTables, anchor: dt.date | None) -> DataFrame:
-    return enrich.daily_pair_activity(tables.payments, tables.users, tables.merchants, anchor)
+def activity(tables: RawTables, anchor: dt.date | None, hot: list[dict[str, int]] | None = None) -> DataFrame:
+    return enrich.daily_pair_activity(tables.payments, tables.users, tables.merchants, anchor, hot=hot)
 
 
 def merchant_profile(tables: RawTables, anchor: dt.date | None) -> DataFrame:

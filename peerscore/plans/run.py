@@ -55,21 +55,34 @@ class ReviewRun:
         """Lookback activity per (user, merchant, date), joined to both sides.
 
         With ``share_activity`` it is written once to the checkpoint folder, for
-        runs that build both profiles from it; otherwise each profile reads the
-        payments directly, which saves a write when only one is needed.
+        runs that need more of it than the profiles.
         """
         df = review.activity(self.tables, self.anchor)
         return positions.materialize(df) if self.share_activity else df
 
+    @cached_property
+    def both_profiles(self) -> DataFrame:
+        """Both profiles from one plan (see ``profiles.both_profiles``), from stored activity if there is any."""
+        activity = self.__dict__.get("activity")
+        if activity is None:
+            hot_users, hot_merchants = enrich.hot_ids(self.tables.payments, self.anchor)
+            activity = review.activity(self.tables, self.anchor, [hot_users, hot_merchants])
+        else:
+            hot_users = joins.hot_keys(activity, ["user_id"])[0]
+            activity = activity if hot_users else joins.together(activity, "user_id", activity.count())
+        return positions.materialize(profiles.both_profiles(activity, by_user=not hot_users))
+
     @cached_property
     def merchant_profile(self) -> DataFrame:
+        if self.share_activity:
+            return self.both_profiles.where("merchant IS NOT NULL").select("merchant.*")
         return positions.materialize(profiles.merchant_profile(self.activity))
 
     @cached_property
     def user_profile(self) -> DataFrame:
-        # Looking for hot users reads the activity once more, which is cheap only when it is stored.
-        by_user = self.share_activity and not joins.hot_keys(self.activity, ["user_id"])[0]
-        return positions.materialize(profiles.user_profile(self.activity, by_user))
+        if self.share_activity:
+            return self.both_profiles.where("user IS NOT NULL").select("user.*")
+        return positions.materialize(profiles.user_profile(self.activity))
 
     # Metrics and queues --------------------------------------------------
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,27 @@ def test_large_sides_move_payments_once_per_join_and_keep_profiles(spark, monkey
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning(user_id") == 2  # payments and users
+
+
+def test_both_profiles_share_the_shuffle_of_payments(spark, monkeypatch):
+    users = builders.users(spark, [(f"U{i}", "Rome" if i % 2 else None, "mass") for i in range(40)])
+    merchants = builders.merchants(spark, [(f"M{i}", "food", "Rome" if i % 3 else "Oslo") for i in range(15)])
+    rows = [
+        (f"T{i}", f"U{i * i % 43}", f"M{i % 16}", builders.ts(f"2024-03-{1 + i % 9:02d}"), i, "approved" if i % 4 else "declined")
+        for i in range(900)
+    ]
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        activity = enrich.daily_pair_activity(builders.payments(spark, rows), users, merchants, dt.date(2024, 3, 9))
+        both = profiles.both_profiles(activity, by_user=True)
+        found = both.collect()
+        plan = both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # By merchant for the join, by user for the join and all sums, and the sums of each merchant.
+    moved = [line for line in plan.split("\n") if " Exchange " in line and "ReusedExchange" not in line]
+    assert len(moved) == 5, moved  # these three, the users and the merchants
+    for side, profile in (("merchant", profiles.merchant_profile(activity)), ("user", profiles.user_profile(activity))):
+        assert Counter(str(r[side]) for r in found if r[side]) == Counter(map(str, profile.collect()))
