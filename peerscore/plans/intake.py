@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from peerscore.operators.positions import materialize
 from peerscore.operators.quarantine import check_payments
-from peerscore.plans.outputs import store_payments
 from peerscore.sources.tables import RawTables, TableStore
 
 ACCEPTED = "accepted_payments"
@@ -22,7 +21,9 @@ def payment_quarantine(tables: RawTables, store: TableStore) -> DataFrame:
     """
     checked = materialize(check_payments(tables.payments, tables.users, tables.merchants))
     accepted = F.col("problems").isNull()
-    store_payments(checked.where(accepted).drop("copies", "problems"), store, ACCEPTED)
+    # Checked payments lie in order of time, so each task writes few dates.
+    dated = checked.where(accepted).drop("copies", "problems").withColumn("tx_date", F.to_date("tx_timestamp"))
+    store.write(dated, ACCEPTED, partition_by=["tx_date"])
     store.write(checked.where(~accepted).drop("copies"), QUARANTINED)
     return checked.select(
         "tx_id", F.to_date("tx_timestamp").alias("tx_date"), "copies", accepted.alias("accepted"), "problems"
