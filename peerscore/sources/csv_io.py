@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 NULL_MARKER = "\\N"
 DATE_FORMAT = "yyyy-MM-dd"
+# Quoted fields may span lines, so a file is read by one task and must not grow with the table.
+ROWS_PER_FILE = 500_000
 
 _COMMON = {
     "header": "true",
@@ -58,11 +60,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headed CSV under the new folder ``path``.
 
     Row order is kept: part files follow the DataFrame's partitions, so a
-    sorted DataFrame is written as ordered parts. ``single_file`` funnels the
-    rows through one task and is meant for bounded results only (top-k tables).
+    sorted DataFrame is written as ordered parts of at most ``ROWS_PER_FILE`` rows.
+    ``single_file`` funnels the rows through one task and is meant for bounded
+    results only (top-k tables).
     """
     out = _escaped(df.coalesce(1) if single_file else df)
-    out.write.options(**_COMMON).csv(path)
+    out.write.options(**_COMMON).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -32,6 +32,15 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 40, raising=False)
+    df = spark.range(100).coalesce(1)
+    back = csv_io.round_trip(df, str(tmp_path / "numbers"), df.schema)
+    files = sorted((tmp_path / "numbers").glob("*.csv"))
+    assert [len(f.read_text().splitlines()) - 1 for f in files] == [40, 40, 20]
+    assert _same_multiset(df, back)
+
+
 def test_csv_round_trip_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
     rows = [(i, text) for i, text in enumerate(["\\N", "\\\\N", "\\N\n", "a\\N", "N", "", None])]
     df = spark.createDataFrame(rows, "id int, text string")
