@@ -20,7 +20,8 @@ from peerscore.operators.positions import materialize
 def card_present_visits(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """(tx_id, user_id, tx_timestamp, at, city) of each card-present payment in a known city."""
     present = payments.where("channel = 'card_present' AND user_id IS NOT NULL AND tx_timestamp IS NOT NULL")
-    once = present.select("tx_id", "user_id", "merchant_id", "tx_timestamp").distinct()
+    columns = present.select("tx_id", "user_id", "merchant_id", "tx_timestamp")
+    once = joins.together(columns, "tx_id", payments.count()).distinct()
     placed = joins.look_up(once, merchants.where("city IS NOT NULL").select("merchant_id", "city"), "merchant_id")
     return placed.select("tx_id", "user_id", "tx_timestamp", C.wall_clock_micros().alias("at"), "city")
 
@@ -34,15 +35,21 @@ def impossible_travel(payments: DataFrame, merchants: DataFrame, minutes: int =
     limit = minutes * 60_000_000
     visits = card_present_visits(payments, merchants).withColumn("slot", F.floor(F.col("at") / limit))
     visits = materialize(visits)
+    shown = 3 * visits.count()  # each visit is shown to three slots
 
-    places = visits.select("user_id", "slot", F.col("city").alias("other")).distinct()
-    places = places.select("user_id", "other", _around("slot").alias("slot")).distinct()
-    matched = visits.join(places, ["user_id", "slot"]).where("city != other")
+    # Every step below holds its rows in memory, so the number of tasks grows with the visits.
+    def together(rows: DataFrame, *keys: str) -> DataFrame:
+        return joins.together(rows, list(keys), shown)
+
+    places = together(visits.select("user_id", "slot", F.col("city").alias("other")), "user_id", "slot").distinct()
+    places = together(places.select("user_id", "other", _around("slot").alias("slot")), "user_id", "slot").distinct()
+    matched = together(visits, "user_id", "slot").join(places, ["user_id", "slot"]).where("city != other")
 
     # Both cities of a pair meet in one ordered group; each payment is also shown to the slots beside its own.
     pairs = matched.select(
         "*", F.least("city", "other").alias("a"), F.greatest("city", "other").alias("b"), _around("slot").alias("near")
     )
+    pairs = together(pairs, "user_id", "a", "b", "near")
     group = Window.partitionBy("user_id", "a", "b", "near")
     gaps = []
     for order in (F.col("at").asc(), F.col("at").desc()):

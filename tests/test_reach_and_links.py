@@ -67,6 +67,16 @@ def test_travel_equals_comparing_all_pairs(spark, join_plan):
         assert want and len(got) == len(want) and {r["tx_id"]: tuple(r)[1:] for r in got} == want
 
 
+def test_travel_gives_tasks_a_bounded_number_of_visits(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10, raising=False)
+    rows = [(f"T{i}", f"U{i % 9}", f"M{i % 2}", START + dt.timedelta(minutes=i), money(1), "card_present", None, None, "normal") for i in range(200)]
+    shops = merchants(spark, [("M0", "food", "A"), ("M1", "food", "B")])
+    found = travel.impossible_travel(spark.createDataFrame(rows, schemas.PAYMENTS), shops)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # 200 visits, each shown to three slots: 60 tasks for the cities around (twice), the visits and the pairs.
+    assert plan.count(", 60), REPARTITION_BY_NUM") == 4
+
+
 def test_reach_history_grows_by_deliveries_without_earlier_payments(spark, tmp_path):
     rng = random.Random(3)
     people, shops = users(spark, [(f"U{i}", "A", "mass") for i in range(300)]), merchants(spark, [(f"M{i}", "food", "A") for i in range(4)])
