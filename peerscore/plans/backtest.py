@@ -23,11 +23,12 @@ def planted_tables(tables: RawTables, seed: int = inject.DEFAULT_SEED) -> RawTab
     cases = positions.materialize(inject.sample_cases(tables.users, tables.merchants, seed))
     payments = inject.inject_merchant_spike(tables.payments, cases, tables.users, tables.merchants, anchor, seed)
     payments = inject.inject_user_burst(payments, cases, tables.merchants, anchor, seed)
-    renumbered = inject.chronological_ids(payments).drop("original_tx_id")
+    # Numbered in the distributed way, payments are stored already; numbers are added on reading.
+    renumbered = inject.chronological_ids(payments, max_task_rows=None).drop("original_tx_id")
     return RawTables(
         users=tables.users,
         merchants=tables.merchants,
-        payments=positions.materialize(renumbered),
+        payments=renumbered,
         injected_cases=cases,
     )
 

@@ -46,6 +46,13 @@ def test_position_is_a_gapless_global_order(spark, max_task_rows):
     assert got == expected
 
 
+def test_positions_over_many_tasks_shuffle_the_rows_once(spark):
+    df = spark.createDataFrame(_rows(4), "id string, g string, v double")
+    numbered = positions.position(df, [F.col("v"), F.col("id")], "pos", None)
+    # The sorted rows are stored by now: reading them with their positions moves none again.
+    assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_count_before_with_weights_per_group(spark):
     rows = [("x", 1, 5), ("x", 2, 1), ("x", 3, 2), (None, 1, 4), (None, 2, 1)]
     df = spark.createDataFrame(rows, "g string, k int, w long")
