@@ -1,18 +1,20 @@
 """The nightly run: merge the day's payments, rescore from the store, compare with the day before.
 
-Both days' queues look back over nearly the same dates. The activity of their joint
-span is therefore read and aggregated once, and each queue takes its own 91 dates.
+Both days' queues look back over nearly the same dates. The payments of their joint
+span are therefore read and shuffled once, and give the profiles of both days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscore.operators import enrich, positions, reports
+from peerscore.operators import enrich, positions, profiles, reports
+from peerscore.plans import review
 from peerscore.plans.run import ReviewRun
 from peerscore.sources.payment_store import merge_payments, stored_dates, stored_payments
 from peerscore.sources.tables import RawTables, TableStore
@@ -22,14 +24,31 @@ PAYMENTS = "nightly/payments"
 RESULT = "nightly/review_update"
 
 
-def queue_on(tables: RawTables, activity: DataFrame, anchor: dt.date | None, spark: SparkSession, store: TableStore) -> DataFrame:
-    """Both review queues as of one date, from activity that covers its lookback."""
+def profiles_as_of(tables: RawTables, payments: DataFrame, dates: list[dt.date | None]) -> DataFrame:
+    """Both profiles (see ``profiles.both_profiles``) as of each date, latest first; None gives no rows."""
+    known = [d for d in dates if d]
+    days = (known[0] - enrich.window_start(known[-1])).days if known else 0
+    latest = dates[0]
+    hot_users, hot_merchants = enrich.hot_ids(payments, latest, days)
+    activity = enrich.daily_pair_activity(payments, tables.users, tables.merchants, latest, days, [hot_users, hot_merchants])
+    covering = [F.when(F.col("tx_date").between(enrich.window_start(d), d), F.lit(d)) for d in known]
+    as_of = F.array_compact(F.array(*covering, F.lit(None).cast("date")))
+    shown = activity.select("*", F.explode(as_of).alias("as_of"))
+    return positions.materialize(profiles.both_profiles(shown, by_user=not hot_users, per=("as_of",)))
+
+
+def queue_on(tables: RawTables, both: DataFrame, anchor: dt.date | None, spark: SparkSession, store: TableStore) -> DataFrame:
+    """Both review queues as of one date, from the result of ``profiles_as_of``."""
     run = ReviewRun(spark, "", store=store, tables=tables, share_activity=True)
-    kept = F.col("tx_date").between(enrich.window_start(anchor), anchor) if anchor else F.lit(False)
-    run.reuse(anchor=anchor, activity=activity.where(kept))
-    run.both_profiles.count()  # once, before both threads read it
+    run.reuse(anchor=anchor, both_profiles=both.where(F.coalesce("merchant.as_of", "user.as_of") == F.lit(anchor).cast("date")))
+
+    def ranked(scored: Callable[[], DataFrame], key: str) -> DataFrame:
+        # Only what the comparison shows is sorted.
+        shown = positions.materialize(scored().select(key, "risk_score", "risk_level", "risk_reasons"))
+        return review.rank_queue(shown, key, run.max_task_rows)
+
     with ThreadPoolExecutor(2) as pool:
-        merchants, users = pool.submit(lambda: run.merchant_scores), pool.submit(lambda: run.user_scores)
+        merchants, users = pool.submit(ranked, run.merchant_scored, "merchant_id"), pool.submit(ranked, run.user_scored, "user_id")
         return reports.queue_position(merchants.result(), users.result())
 
 
@@ -65,10 +84,7 @@ def nightly_review_update(tables: RawTables, store: TableStore) -> DataFrame:
     merge_payments(tables.payments, path)
     payments = stored_payments(spark, path)
     today, before = [*stored_dates(payments), None, None][:2]
-    first = before or today
-    days = (today - enrich.window_start(first)).days if today else 0
-    activity = enrich.daily_pair_activity(payments, tables.users, tables.merchants, today, days)
-    activity = positions.materialize(activity)
+    both = profiles_as_of(tables, payments, [today, before])
     with ThreadPoolExecutor(2) as pool:
-        queues = [pool.submit(queue_on, tables, activity, day, spark, store) for day in (today, before)]
+        queues = [pool.submit(queue_on, tables, both, day, spark, store) for day in (today, before)]
         return store.write(queue_changes(*[q.result() for q in queues]), RESULT)

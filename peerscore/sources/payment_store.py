@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peerscore.operators import joins
 from peerscore.sources import schemas
 from peerscore.sources.tables import read_or_empty
 
@@ -37,14 +38,22 @@ def on_dates(dates: list) -> Column:
     return reduce(lambda a, b: a | b, known + [F.col("tx_date").isNull()] * (None in dates))
 
 
-def merge_payments(delivery: DataFrame, path: str) -> None:
-    """Add the payments of ``delivery`` that are not stored in ``path`` yet."""
+def new_payments(delivery: DataFrame, path: str) -> DataFrame:
+    """The payments of ``delivery`` that are not stored in ``path`` yet, once each and laid out for storing."""
     spark = delivery.sparkSession
     dated = delivery.select(*schemas.PAYMENTS.names, F.to_date("tx_timestamp").alias("tx_date"))
     dates = [r["tx_date"] for r in dated.select("tx_date").distinct().collect()]  # bounded by the calendar
     known = stored_payments(spark, path).where(on_dates(dates)).select("tx_id")
-    fresh = dated.dropDuplicates(["tx_id"]).join(known, "tx_id", "left_anti")
+    # Against few stored payments (none before the first merge) the delivery stays where it is.
+    known = F.broadcast(known) if joins.small_enough(known) else known
+    fresh = dated.join(known, "tx_id", "left_anti")
     # Tasks write neighbouring dates, so files stay few and a busy date is spread over several tasks.
+    # Copies agree in time, so the same shuffle brings them together.
+    place = ["tx_date", "tx_timestamp", "tx_id"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = fresh.select(*STORED_PAYMENTS.names).repartitionByRange(parts, "tx_date", "tx_timestamp")
-    ordered.write.mode("append").partitionBy("tx_date").parquet(path)
+    return fresh.select(*STORED_PAYMENTS.names).repartitionByRange(parts, *place).dropDuplicates(place)
+
+
+def merge_payments(delivery: DataFrame, path: str) -> None:
+    """Add the payments of ``delivery`` that are not stored in ``path`` yet."""
+    new_payments(delivery, path).write.mode("append").partitionBy("tx_date").parquet(path)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscore import reference_sql
-from peerscore.operators import enrich
-from peerscore.plans import nightly
+from peerscore.operators import enrich, profiles
+from peerscore.plans import nightly, review
+from peerscore.sources import payment_store
 from peerscore.sources.payment_store import merge_payments, stored_dates, stored_payments
 from peerscore.sources.tables import RawTables, TableStore
 from tests import compare
@@ -72,6 +73,28 @@ def test_a_merge_leaves_stored_files_alone(spark, tmp_path):
     assert {f.parent.name for f in after.keys() - before.keys()} == {"tx_date=2026-06-02"}
 
 
+def test_a_first_merge_shuffles_payments_once(spark, tmp_path):
+    rows = [(f"T{i}", "U1", "M1", ts("2026-06-01"), 5, "approved") for i in range(20)] * 2
+    new = payment_store.new_payments(payments(spark, rows), str(tmp_path / "none"))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("rangepartitioning") == 1
+    assert new.count() == 20
+
+
+@pytest.mark.parametrize("hot", [{}, {"U1": 2}], ids=["by user", "hot user"])
+def test_profiles_of_two_days_equal_those_of_each_day(spark, monkeypatch, hot):
+    days = [ts(f"2026-{m:02d}-{d:02d}") for m in (3, 4, 6) for d in (1, 2, 30 if m > 3 else 31)]
+    rows = [(f"T{i}", f"U{i % 4}", f"M{i % 3}", days[i % 9 - i % 2], i, "approved" if i % 5 else "declined") for i in range(90)]
+    raw = tables(spark, [(f"U{i}", "A", "mass") for i in range(4)], [(f"M{i}", "food", "AB"[i % 2]) for i in range(3)], rows)
+    monkeypatch.setattr(enrich, "hot_ids", lambda *_: [hot, {}])
+    dates = [dt.date(2026, 6, 30), dt.date(2026, 6, 2)]
+    both = nightly.profiles_as_of(raw, raw.payments, dates)
+    for day in dates:
+        activity = review.activity(raw, day).where(F.col("tx_date") <= day)
+        for kind, alone in (("merchant", profiles.merchant_profile(activity)), ("user", profiles.user_profile(activity))):
+            assert _rows(both.where(F.col(f"{kind}.as_of") == day).select(f"{kind}.*").drop("as_of")) == _rows(alone)
+
+
 def test_scoring_opens_only_the_dates_of_the_lookback(spark, tmp_path, capsys):
     path = str(tmp_path / "payments")
     merge_payments(payments(spark, [("T1", "U1", "M1", ts("2026-01-01"), 5, "approved"), ("T2", "U1", "M1", ts("2026-06-30"), 5, "approved")]), path)
