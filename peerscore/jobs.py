@@ -447,7 +447,9 @@ def merchant_reach_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant's and user's risk score, and that score spread along payments to its partners."""
     run = ReviewRun(spark, data_dir, share_activity=True)
-    return linked_risk.linked_risk_scores(run.activity, run.merchant_scored(), run.user_scored())
+    recent = enrich.lookback_filter(run.tables.payments, run.anchor)
+    activity = recent.select("user_id", "merchant_id", F.lit(1).alias("tx_count"))
+    return linked_risk.linked_risk_scores(activity, run.merchant_scored(), run.user_scored())
 
 
 # --- Planting anomalies for back-tests ------------------------------------------

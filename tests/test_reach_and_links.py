@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from peerscore.operators import joins, linked_risk, reach, travel
+from peerscore.operators import joins, linked_risk, positions, reach, travel
 from peerscore.plans import intake
 from peerscore.sources import schemas
 from peerscore.sources.tables import TableStore
@@ -146,3 +147,29 @@ def test_linked_scores_of_no_payments_are_the_own_scores(spark):
     of_users = spark.createDataFrame([], "user_id string, risk_score double")
     got = linked_risk.linked_risk_scores(activity, of_merchants, of_users).collect()
     assert [tuple(r) for r in got] == [("merchant", "M1", 7.0, 0, 7.0)]
+
+
+def test_linked_scores_leave_payments_in_place_between_passes(spark, monkeypatch):
+    for name, value in (("PACK_ROWS", 9), ("BLOCK_PACKS", 2), ("SLICE", 7)):
+        monkeypatch.setattr(linked_risk, name, value, raising=False)
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return positions.materialize(df)
+
+    monkeypatch.setattr(linked_risk, "materialize", recorded)
+    test_linked_scores_solve_their_equations(spark, None)
+    passes = [p for p in plans if "InMemoryTableScan" in p]
+    assert len(passes) > 5
+    # Only the merchants' numbers are dealt out to the blocks; Spark adds no shuffle of the blocks themselves.
+    assert not any(re.search(r"hashpartitioning\(block#\d+, \d+\), ENSURE_REQUIREMENTS", p) for p in passes)
+
+
+def test_linked_scores_ignore_payments_of_entities_without_a_score(spark):
+    rows = [("U1", "M1", 1), ("U1", "M1", 2), ("U1", "M9", 5), ("U9", "M1", 5), (None, "M1", 5), ("U1", None, 5)]
+    activity = spark.createDataFrame(rows, "user_id string, merchant_id string, tx_count long")
+    of_merchants = spark.createDataFrame([("M1", 0.0)], "merchant_id string, risk_score double")
+    of_users = spark.createDataFrame([("U1", 30.0)], "user_id string, risk_score double")
+    got = {r["object_id"]: r for r in linked_risk.linked_risk_scores(activity, of_merchants, of_users).collect()}
+    assert {k: (r["partners"], round(r["linked_score"], 8)) for k, r in got.items()} == {"M1": (1, 10.0), "U1": (1, 20.0)}
