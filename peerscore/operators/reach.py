@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peerscore.operators import enrich
+from peerscore.operators import enrich, joins
 from peerscore.sources.tables import read_or_empty
 
 # 2^12 registers: a standard error of 1.6%, and at most about 4 KB per merchant and date.
@@ -66,8 +66,9 @@ def reach_history(daily: DataFrame, since: dt.date | None = None, days: int = en
         dates = dates.where(F.col("as_of_date") >= F.lit(since))
 
     # All later steps group by merchant and something else, so this is the only shuffle of sketches.
+    # A merchant has few rows a date, but its sketches grow on the way: more rows take more tasks.
     length = days + 1
-    merged = daily.repartition("merchant_id").groupBy("merchant_id", "tx_date").agg(
+    merged = joins.together(daily, "merchant_id", daily.count()).groupBy("merchant_id", "tx_date").agg(
         F.sum("tx_count").alias("n"), F.hll_union_agg("users").alias("users")
     )
     day = F.unix_date("tx_date")

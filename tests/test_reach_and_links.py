@@ -115,6 +115,16 @@ def test_reach_history_grows_by_deliveries_without_earlier_payments(spark, tmp_p
     assert max(errors) <= 0.1 and sum(errors) / len(errors) <= 0.03
 
 
+def test_reach_history_gives_tasks_a_bounded_number_of_daily_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    rows = [(f"T{i}", "U1", f"M{i % 20}", START + dt.timedelta(days=i // 20), 1, "approved") for i in range(200)]
+    people, shops = users(spark, [("U1", "A", "mass")]), merchants(spark, [(f"M{i}", "food", "A") for i in range(20)])
+    reach.add_daily_reach(payments(spark, rows), people, shops, str(tmp_path / "reach"))
+    plan = reach.reach_history(reach.stored_reach(spark, str(tmp_path / "reach")))._jdf.queryExecution().executedPlan().toString()
+    # 200 merchants and dates take 20 tasks, and no later step deals them out again.
+    assert plan.count(", 20), REPARTITION_BY_NUM") == plan.count("hashpartitioning(merchant_id") > 0
+
+
 def test_linked_scores_solve_their_equations(spark, join_plan):
     rng = random.Random(5)
     own = {f"{kind}{i}": rng.choice([0.0, 12.5, 100.0]) for kind in "UM" for i in range(30)}
