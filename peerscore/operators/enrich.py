@@ -186,7 +186,8 @@ def daily_pair_activity(
         C.is_night().alias("night"),
         F.when(C.is_status(C.DECLINED), 1).otherwise(0).alias("declined"),
     )
-    user_side, merchant_side = _user_side(users), _merchant_side(merchants)
+    # Each payment carries these through a shuffle, so they are only what the profiles use.
+    user_side, merchant_side = _user_side(users), _merchant_side(merchants).drop("merchant_size")
     hot_users, hot_merchants = hot or hot_ids(payments, anchor, days)
     n_rows = payments.count()
 

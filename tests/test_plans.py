@@ -43,3 +43,9 @@ def test_lookback_bound_and_pruning_reach_the_payments_scan(spark, data_root):
     read_schema = scan.split("ReadSchema:")[1]
     for unused in ("device_id", "channel", "injected_scenario", "tx_id"):
         assert unused not in read_schema
+
+
+def test_payments_carry_only_what_the_profiles_use(spark, data_root):
+    t = RawTables.load(spark, f"{data_root}/sf0.001")
+    activity = enrich.daily_pair_activity(t.payments, t.users, t.merchants, enrich.anchor_value(t.payments))
+    assert "merchant_size" not in _plan(activity)
